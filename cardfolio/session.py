@@ -45,3 +45,38 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
     return value
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for the files one job run writes.
+
+    It lives under the shared ``spark.checkpoint.dir``.  Only a session whose
+    master is ``local`` (one machine) may fall back to a fresh temporary folder
+    when no checkpoint folder is set; on a cluster that is an error.
+    """
+    import tempfile
+    import uuid
+
+    root = checkpoint_dir(spark)
+    if root:
+        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"cardfolio-{name}-")
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return the checkpointed frame.
+
+    Iterative jobs call this once per round so that plans and lineage stay
+    short and a lost executor recomputes from the checkpoint, not from the
+    first round.  Without ``spark.checkpoint.dir`` only a local session may
+    use a fresh temporary folder.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = checkpoint_dir(spark)
+        if not root:
+            sc.setCheckpointDir(work_dir(spark, "checkpoints"))
+    return df.checkpoint(eager=True)
