@@ -45,11 +45,13 @@ def variation_order_key(number: str = "collector_number") -> list:
     return [F.coalesce(after_dash, first_run, F.lit(999999)).alias("k"), n.alias("n")]
 
 
-def variations_frame(spark: SparkSession, base: str) -> DataFrame:
-    """Default-language parts with ``variations``: other uuids of the same (release, base name, part name)."""
-    t = Tables(spark, base)
-    cur = P.default_language_rows(spark, base)
-    p = I.assign_stable_ids(I.explode_parts(cur), t.legacy_uuids).withColumns({
+def add_variations(parts: DataFrame) -> DataFrame:
+    """Parts with ``variations``: other uuids of the same (release, base name, part name), in number order.
+
+    One aggregate per group key and a join back on it; groups are the
+    printings of one name in one release, so no group grows with the table.
+    """
+    p = parts.withColumns({
         "_g_set": F.upper("set_code"),
         "_g_name": F.split(F.col("name"), r" \(", 2)[0],
         "_g_face": F.col("face")["name"],
@@ -59,7 +61,14 @@ def variations_frame(spark: SparkSession, base: str) -> DataFrame:
         *variation_order_key(), F.col("uuid").alias("u"), F.col("id").alias("i")))).alias("_members"))
     joined = p.join(members, [p[g].eqNullSafe(members[g]) for g in grp]).drop(*[members[g] for g in grp])
     others = F.transform(F.filter(F.col("_members"), lambda m: m["i"] != F.col("id")), lambda m: m["u"])
-    return joined.withColumn("variations", others).drop("_members")
+    return joined.withColumn("variations", others).drop("_members", *grp)
+
+
+def variations_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Default-language parts with ``variations``."""
+    t = Tables(spark, base)
+    cur = P.default_language_rows(spark, base)
+    return add_variations(I.assign_stable_ids(I.explode_parts(cur), t.legacy_uuids))
 
 
 def variations(spark: SparkSession, base: str) -> DataFrame:
@@ -67,16 +76,22 @@ def variations(spark: SparkSession, base: str) -> DataFrame:
     return variations_frame(spark, base).select("uuid", "variations")
 
 
-def alternative_flags(spark: SparkSession, base: str) -> DataFrame:
-    """Within a print identity the lowest number is canonical; other rows with variations are alternatives."""
-    v = with_number_key(variations_frame(spark, base))
+def flag_alternatives(v: DataFrame) -> DataFrame:
+    """``is_alternative`` (true or null): within a print identity the lowest number is canonical; other
+    rows with variations are alternatives unless basic lands, and ``A-`` names always are."""
+    v = with_number_key(v)
     ident = [F.upper("set_code"), "name", "border_color", "frame", "frame_effects", "side"]
     w = Window.partitionBy(*ident).orderBy(*NUMBER_KEY, "collector_number", "id", "face_id")
     v = v.withColumn("_canon", F.row_number().over(w) == 1)
     basic = F.coalesce(F.col("type_line").startswith("Basic Land"), F.lit(False))
     flag = (F.when(F.coalesce(F.col("name").startswith("A-"), F.lit(False)), F.lit(True))
             .when(~F.col("_canon") & (F.size(F.col("variations")) > 0) & ~basic, F.lit(True)))
-    return v.select("uuid", flag.alias("is_alternative"))
+    return v.withColumn("is_alternative", flag).drop("_canon", *NUMBER_KEY)
+
+
+def alternative_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Within a print identity the lowest number is canonical; other rows with variations are alternatives."""
+    return flag_alternatives(variations_frame(spark, base)).select("uuid", "is_alternative")
 
 
 def rebalanced_links(spark: SparkSession, base: str) -> DataFrame:
@@ -89,9 +104,14 @@ def rebalanced_links(spark: SparkSession, base: str) -> DataFrame:
     return pairs.select("revision_id", "original_id", "set_code").distinct()
 
 
-def foreign_data(spark: SparkSession, base: str) -> DataFrame:
-    """Non-English printings attached to English rows of the same release and number."""
-    cur = P.language_labeled(spark, base).withColumn("_s", F.upper("set_code"))
+def foreign_rows(cur: DataFrame) -> DataFrame:
+    """Non-English printings of each English row's (release, number): (id, language, name, foreign_uuid).
+
+    ``cur`` carries ``language`` labels.  One non-English row per language
+    (smallest id) is kept; nameless rows and numbers ending in s, d or a
+    dagger are skipped.
+    """
+    cur = cur.withColumn("_s", F.upper("set_code"))
     tr = cur.filter((F.col("lang") != "en") & F.col("printed_name").isNotNull()
                     & ~F.col("collector_number").rlike("[sd†]$"))
     tr = tr.select("_s", "collector_number", F.col("id").alias("_fid"), "language", "lang", "printed_name")
@@ -102,6 +122,11 @@ def foreign_data(spark: SparkSession, base: str) -> DataFrame:
                       X.uuid5(F.concat(F.col("_fid"), F.lit("a_"), F.col("lang"))).alias("foreign_uuid"))
 
 
+def foreign_data(spark: SparkSession, base: str) -> DataFrame:
+    """Non-English printings attached to English rows of the same release and number."""
+    return foreign_rows(P.language_labeled(spark, base))
+
+
 def duel_deck_sides(spark: SparkSession, base: str) -> DataFrame:
     """Deck letter per item of duel-deck releases: a new letter starts at a non-token, non-basic-land
     row that directly follows a basic land in number order; tokens get null.
