@@ -262,7 +262,7 @@ r AS (
       legalities.vintage IS NULL, id) AS pr
   FROM cr WHERE oracle_id IS NOT NULL
 )
-SELECT oracle_id, arg_min(name, pr) AS name,
+SELECT oracle_id, max(name) FILTER (WHERE pr = 1) AS name,
 """ + ",\n".join(
     f"  upper(substr(arg_min(legalities.{f}, pr) FILTER (WHERE legalities.{f} IS NOT NULL), 1, 1)) || "
     f"lower(substr(arg_min(legalities.{f}, pr) FILTER (WHERE legalities.{f} IS NOT NULL), 2)) AS {f}"
