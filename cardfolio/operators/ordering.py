@@ -5,8 +5,9 @@ puts a whole group into one task, and one release can hold a large share of
 all rows.  ``rank_within_groups`` instead range-partitions on (group, order
 key), so a hot group is split over many tasks, numbers rows inside each
 partition, and adds each partition's offset from a small per-(partition,
-group) count table.  That costs one range shuffle plus one small aggregate,
-and no task ever holds more than one range partition.
+group) count table.  That costs one range shuffle, one checkpoint of the
+tagged rows (so both reads of them agree) and one small aggregate, and no
+task ever holds more than one range partition.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardfolio.session import cut_lineage
+
 # Row-number bits used by monotonically_increasing_id inside one partition.
 _ROW_BITS = 33
 
@@ -38,16 +41,19 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    # The tags are frozen by a checkpoint: the counts and the rows below read the same partitions even when
+    # range bounds (sampled from the input) would differ between two evaluations or after a lost executor.
+    tagged = cut_lineage(ranged.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
     grp_cols = list(group)
     counts = tagged.groupBy("_pid", *grp_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*grp_cols).orderBy("_pid") if grp_cols else Window.orderBy("_pid")
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per (input partition, group) that occurs: bounded by partitions + groups, never by rows.
+    # One row per (input partition, group) that occurs: partitions + groups rows, never one per row.  With few
+    # groups adaptive execution measures it as small and broadcasts it; with many it is an ordinary join.
     offsets = offsets.select(F.col("_pid").alias("_opid"), *[F.col(g).alias("_og_" + g) for g in grp_cols],
                              "_first", "_offset")
     cond = [tagged["_pid"] == offsets["_opid"]] + [tagged[g].eqNullSafe(offsets["_og_" + g]) for g in grp_cols]
-    joined = tagged.join(F.broadcast(offsets), cond)
+    joined = tagged.join(offsets, cond)
     return joined.withColumn(out, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")) \
         .drop("_pid", "_mid", "_first", "_offset", "_opid", *["_og_" + g for g in grp_cols])
 
@@ -56,8 +62,11 @@ def dense_rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequenc
     """Dense rank over distinct ``order`` keys within ``group``, skew-safe.
 
     Distinct keys are ranked once with :func:`rank_within_groups` and joined
-    back on the key, so equal keys share one rank.
+    back on the key (null-safe: a null key part still matches), so equal keys
+    share one rank.
     """
-    keys = df.select(*group, *order).distinct()
-    ranked = rank_within_groups(keys, group, order, out)
-    return df.join(ranked, [*group, *order])
+    cols = [*group, *order]
+    keys = df.select(*cols).distinct()
+    ranked = rank_within_groups(keys, group, order, out).select(*[F.col(c).alias("_r_" + c) for c in cols], out)
+    cond = [df[c].eqNullSafe(ranked["_r_" + c]) for c in cols]
+    return df.join(ranked, cond).drop(*["_r_" + c for c in cols])

@@ -54,7 +54,7 @@ def add_variations(parts: DataFrame) -> DataFrame:
     p = parts.withColumns({
         "_g_set": F.upper("set_code"),
         "_g_name": F.split(F.col("name"), r" \(", 2)[0],
-        "_g_face": F.col("face")["name"],
+        "_g_face": F.when(F.col("layout").isin(*rules.FACE_NAME_LAYOUTS), F.col("face")["name"]),
     })
     grp = ["_g_set", "_g_name", "_g_face"]
     members = p.groupBy(*grp).agg(F.sort_array(F.collect_list(F.struct(
