@@ -102,6 +102,33 @@ r AS (
   WHERE eu_market IS NOT NULL)
 SELECT hash, min(url) AS url FROM r WHERE url IS NOT NULL GROUP BY hash"""
 
+# Latest patch per (item, known field); string fields and the tag list patched by mode.
+_PATCH = """max_by(struct_pack(mode := mode, v := value_json), patched_at) FILTER (WHERE field = '{f}')"""
+
+APPLY_FIELD_PATCHES = CURRENT + f""",
+p AS (
+  SELECT target_id,
+    {_PATCH.format(f="watermark")} AS pw, {_PATCH.format(f="artist")} AS pa, {_PATCH.format(f="promo_types")} AS pp
+  FROM field_patches WHERE field IN ('watermark', 'artist', 'promo_types') GROUP BY target_id),
+j AS (
+  SELECT c.id, c.watermark, c.artist, c.promo_types, p.pw, p.pa, p.pp,
+         json_extract_string(p.pw.v, '$') AS vw, json_extract_string(p.pa.v, '$') AS va,
+         CAST(json_extract(p.pp.v, '$') AS VARCHAR[]) AS vp
+  FROM cur c LEFT JOIN p ON p.target_id = c.id)
+SELECT id,
+""" + ",\n".join(f"""  CASE WHEN {p} IS NULL THEN {c} WHEN {p}.mode = 'replace' THEN {v}
+       WHEN {p}.mode = 'replace_if_not_null' THEN coalesce({v}, {c})
+       WHEN {p}.mode = 'replace_sentinel' THEN CASE WHEN {c} IS NULL OR {c} = 'set' THEN {v} ELSE {c} END
+       ELSE {c} END AS {c}""" for p, v, c in (("pw", "vw", "watermark"), ("pa", "va", "artist"))) + """,
+  CASE WHEN pp IS NULL THEN promo_types WHEN pp.mode = 'replace' THEN vp
+       WHEN pp.mode = 'replace_if_not_null' THEN coalesce(vp, promo_types)
+       WHEN pp.mode = 'replace_sentinel' THEN CASE WHEN promo_types IS NULL THEN vp ELSE promo_types END
+       WHEN pp.mode = 'union' THEN coalesce(promo_types, []) ||
+            list_filter(coalesce(vp, []), lambda x, i: list_position(coalesce(vp, []), x) = i
+                        AND NOT list_contains(coalesce(promo_types, []), x))
+       ELSE promo_types END AS promo_types
+FROM j"""
+
 REFERENCE_SQL = {
     "enrich_with_vendor_product": ENRICH_WITH_VENDOR_PRODUCT,
     "cascade_match": CASCADE_MATCH,
@@ -112,6 +139,7 @@ REFERENCE_SQL = {
     "id_crosswalk": ID_CROSSWALK,
     "purchase_links": PURCHASE_LINKS,
     "redirect_map": REDIRECT_MAP,
+    "apply_field_patches": APPLY_FIELD_PATCHES,
 }
 
 

@@ -171,3 +171,37 @@ def test_window_and_expired_dates(spark):
     df = spark.createDataFrame(rows, HISTORY)
     assert [r.price_date for r in PR.window_rows(df, "2026-12-31").collect()] == ["2026-10-02", "2026-12-31"]
     assert [r.price_date for r in PR.expired_dates(df, "2026-12-31").collect()] == ["2026-09-30"]
+
+
+def test_extract_prose_lists(spark):
+    # made-up rules prose for the test
+    docs = spark.createDataFrame([
+        (1, "Intro. The supertypes are basic, legendary (rare), snow, and world. The card types are artifact and land."),
+        (2, "the supertypes are lower case lead-ins and do not count."),
+        (3, "The artifact types are clue, food and gold. The artifact types are clue, food and gold."),
+        (4, None)], "doc_id bigint, text string")
+    got = sorted(tuple(r) for r in PUB.extract_prose_lists(docs).collect())
+    assert got == [(1, "card types", "Artifact"), (1, "card types", "Land"), (1, "supertypes", "Basic"),
+                   (1, "supertypes", "Legendary"), (1, "supertypes", "Snow"), (1, "supertypes", "World"),
+                   (3, "artifact types", "Clue"), (3, "artifact types", "Food"), (3, "artifact types", "Gold")]
+
+
+def test_extract_table_rows_with_rowspan(spark):
+    # made-up page for the test
+    html = ("<table><tr><th>No</th><th>Name</th></tr>"
+            "<tr><td rowspan=\"2\">1</td><td><b>Alpha</b></td></tr>"
+            "<tr><td>Beta</td></tr>"
+            "<tr><td>2</td><td>Gamma</td><td>x</td></tr></table>")
+    pages = spark.createDataFrame([(7, "https://example.test/p", html)], "page_id bigint, url string, html string")
+    got = [(r.number, r.cells) for r in PUB.extract_table_rows(pages).orderBy("row_index").collect()]
+    assert got == [(1, "Alpha"), (1, "Beta"), (2, "Gamma | x")]
+
+
+def test_flatten_complex(spark):
+    df = spark.createDataFrame(
+        [("a", ["W", "U"], Row(standard=None, modern="legal"), [Row(id="p", name=None)]),
+         ("b", [], None, None)],
+        "id string, colors array<string>, legalities struct<standard:string, modern:string>, "
+        "all_parts array<struct<id:string, name:string>>")
+    got = {r.id: (r.colors, r.legalities, r.all_parts) for r in PUB.flatten_complex(df).collect()}
+    assert got == {"a": ("W, U", '{"modern":"legal"}', '[{"id":"p"}]'), "b": ("", None, None)}
