@@ -132,17 +132,32 @@ def listing_prices(spark: SparkSession, base: str) -> DataFrame:
     return listing(parse_quotes(t.price_feed, keep=("quantity",)), P.current(spark, base))
 
 
-def todays_prices(spark: SparkSession, base: str) -> DataFrame:
-    """All vendors mapped to the eight-column layout and unioned."""
-    t = Tables(spark, base)
-    feed = t.price_feed
-    items = P.current(spark, base)
-    quotes = parse_quotes(feed, keep=("quantity",))
+def map_all_vendors(quotes: DataFrame, items: DataFrame) -> DataFrame:
+    """Typed quotes (with quantity) of every vendor mapped to the eight-column layout and unioned."""
     return (market_prices(quotes.drop("quantity"), items)
             .unionByName(cents_and_trend(quotes.drop("quantity"), items))
             .unionByName(listing(quotes, items)))
 
 
+def write_quotes(quotes: DataFrame, path: str) -> DataFrame:
+    """Store typed quotes partitioned by provider and read them back.
+
+    The landed feed is parsed once; each vendor mapping then reads only its
+    provider's folder (partition pruning) instead of re-parsing the feed.
+    """
+    quotes.write.mode("overwrite").partitionBy("provider").parquet(path)
+    schema = "source_id string, finish string, price_kind string, quote_date date, price double, currency string, " \
+             "received_at timestamp, quantity bigint, provider string"
+    return quotes.sparkSession.read.schema(schema).parquet(path)
+
+
+def todays_prices(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """All vendors mapped to the eight-column layout and unioned; quotes are parsed once into ``work``."""
+    t = Tables(spark, base)
+    quotes = write_quotes(parse_quotes(t.price_feed, keep=("quantity",)), f"{work or work_dir(spark, 'quotes')}/quotes")
+    return map_all_vendors(quotes, P.current(spark, base))
+
+
 def clean_archive(archive: DataFrame) -> DataFrame:
     """Archive rows with null prices dropped and repeated keys resolved to the greatest price."""
     a = archive.filter(F.col("price").isNotNull())
@@ -166,10 +181,10 @@ def upsert(archive: DataFrame, new: DataFrame) -> DataFrame:
 
 def archive_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Archive merged with today's mapped prices, written partitioned by date and read back."""
-    merged = upsert(Tables(spark, base).price_archive, todays_prices(spark, base))
     path = work_dir(spark, "price-history")
-    write_history(merged, path)
-    return read_history(spark, path).select(*HISTORY_COLUMNS)
+    merged = upsert(Tables(spark, base).price_archive, todays_prices(spark, base, path))
+    write_history(merged, f"{path}/history")
+    return read_history(spark, f"{path}/history").select(*HISTORY_COLUMNS)
 
 
 def write_history(df: DataFrame, path: str, days: list[str] | None = None) -> None:
@@ -182,7 +197,9 @@ def write_history(df: DataFrame, path: str, days: list[str] | None = None) -> No
     out = df.select(*HISTORY_COLUMNS)
     if days is not None:
         out = out.filter(F.col("price_date").isin(*days))
-    (out.repartition("price_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range partitions on (date, uuid): a task writes one slice of one or a few days, and a large day is
+    # spread over many tasks instead of landing in one.
+    (out.repartitionByRange("price_date", "uuid").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("price_date").parquet(path))
 
 
@@ -307,7 +324,7 @@ def price_history_build(spark: SparkSession, base: str, as_of: str = "2026-12-31
     """Daily job: map today's quotes, merge into the archive, store by date, keep the window, nest per uuid."""
     t = Tables(spark, base)
     root = work_dir(spark, "price-build")
-    merged = upsert(t.price_archive, todays_prices(spark, base))
+    merged = upsert(t.price_archive, todays_prices(spark, base, root))
     write_history(merged, f"{root}/history")
     window = window_rows(read_history(spark, f"{root}/history", since=cutoff_date(as_of, days)), as_of, days)
     write_history(window, f"{root}/window")
