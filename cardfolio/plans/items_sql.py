@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cardfolio.plans.sql_common import CURRENT, PARTS, STABLE, printing_uuid, uuid5
+from cardfolio.plans.sql_common import CURRENT, PARTS, STABLE, uuid5
 
 EXPLODE_CARD_FACES = PARTS + f"""
 SELECT id, face_id, side, face.name AS face_name, {uuid5("id || coalesce(side, 'a')")} AS uuid FROM parts"""
@@ -304,5 +304,3 @@ REFERENCE_SQL = {
     "value_enumerations": VALUE_ENUMERATIONS,
     "canonical_entities": CANONICAL_ENTITIES,
 }
-
-__all__ = ["REFERENCE_SQL", "printing_uuid"]

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from cardfolio.functions import expressions as X
 from cardfolio.operators import ordering as O
 from cardfolio.plans import prices as PR
+from cardfolio.operators import quality as Q
+from cardfolio.operators import shaping as S
 from cardfolio.plans import publish as PUB
+from cardfolio.sinks import files as SK
+from cardfolio.sources import files as FS
 
 
 def test_uuid5_matches_python(spark):
@@ -27,7 +31,7 @@ def test_uuid5_matches_python(spark):
 def test_expand_ranges_brute_force(spark):
     texts = ["1-3,7", " 4 -6;,x", "", ",,", "9", "2-2", None, "10-8"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, t string")
-    got = sorted((r.k, r.page) for r in PUB.expand_ranges(df, "t").collect())
+    got = sorted((r.k, r.page) for r in S.expand_ranges(df, "t").collect())
 
     def brute(t):
         if t is None:
@@ -56,7 +60,7 @@ def test_read_price_text(spark, tmp_path):
              '"a1"\tS\tS\t1\tX\t"1.50"\t3', "a2\tS\tS\t1\tX\tN/A\t1", "\tS\tS\t1\tX\t2.0\t1",
              "a3\tS\tS\t1\tX", "a4\tS\tS\t1\tX\t 3.10 \t0", "a1\tS\tS\t1\tX\t1.50\t3"]
     (folder / "part-0.txt").write_text("\n".join(lines) + "\n")
-    got = sorted(tuple(r) for r in PUB.read_price_text(spark, str(tmp_path / "prices")).collect())
+    got = sorted(tuple(r) for r in FS.read_price_text(spark, str(tmp_path / "prices")).collect())
     assert got == [("acme", "a1", 1.5), ("acme", "a1", 1.5), ("acme", "a4", 3.1)]
 
 
@@ -64,7 +68,7 @@ def test_diff_datasets(spark):
     schema = "id string, name string, tags array<string>"
     exp = spark.createDataFrame([("1", "a", ["x", None]), ("2", "b", None), ("3", "c", ["y"])], schema)
     act = spark.createDataFrame([("1", "a", ["x", None]), ("3", "C", ["y", "z"]), ("4", "d", [])], schema)
-    got = sorted(tuple(r) for r in PUB.diff_datasets(exp, act, "id", ["name", "tags"]).collect())
+    got = sorted(tuple(r) for r in Q.diff_datasets(exp, act, "id", ["name", "tags"]).collect())
     assert got == [("2", "*", "missing"), ("3", "name", "value"), ("3", "tags", "value"), ("4", "*", "extra")]
 
 
@@ -76,7 +80,7 @@ def test_compare_manifests_thresholds(spark):
     cur = spark.createDataFrame([("ok", 990, 1000), ("sizewarn", 980, 1000), ("sizefail", 900, 1000),
                                  ("countwarn", 1000, 990), ("countfail", 1000, 950), ("grow", 50, 50),
                                  ("zero", 5, 5), ("new", 1, 1)], schema)
-    got = dict(tuple(r) for r in PUB.compare_manifests(prev, cur).collect())
+    got = dict(tuple(r) for r in Q.compare_manifests(prev, cur).collect())
     assert got == {"gone": "fail", "ok": "ok", "sizewarn": "warn", "sizefail": "fail", "countwarn": "warn",
                    "countfail": "fail", "grow": "ok", "zero": "ok", "new": "new"}
 
@@ -147,16 +151,16 @@ def test_read_partitioned_missing_struct_reads_null(spark, tmp_path):
     a = spark.createDataFrame([Row(id="1", legalities=Row(modern="legal"), set_code="AAA")],
                               "id string, legalities struct<modern:string>, set_code string")
     b = spark.createDataFrame([("2", "T01"), ("3", "0012")], "id string, set_code string")
-    PUB.write_partitioned(a, path, "set_code")
-    PUB.write_partitioned(b, path, "set_code")
+    SK.write_partitioned(a, path, "set_code")
+    SK.write_partitioned(b, path, "set_code")
     got = sorted((r.id, r.set_code, r.legalities and r.legalities.modern)
-                 for r in PUB.read_partitioned(spark, path, "set_code").collect())
+                 for r in FS.read_partitioned(spark, path, "set_code").collect())
     assert got == [("1", "AAA", "legal"), ("2", "T01", None), ("3", "0012", None)]
-    assert PUB.read_partitioned(spark, path, "set_code", ["aaa"]).count() == 1
-    assert PUB.read_partitioned(spark, path, "set_code", ["NOPE"]).count() == 0
+    assert FS.read_partitioned(spark, path, "set_code", ["aaa"]).count() == 1
+    assert FS.read_partitioned(spark, path, "set_code", ["NOPE"]).count() == 0
     # a rerun of one partition replaces only that partition
-    PUB.write_partitioned(b.filter("id = '2'").withColumn("id", F.lit("9")), path, "set_code")
-    assert sorted(r.id for r in PUB.read_partitioned(spark, path, "set_code").collect()) == ["1", "3", "9"]
+    SK.write_partitioned(b.filter("id = '2'").withColumn("id", F.lit("9")), path, "set_code")
+    assert sorted(r.id for r in FS.read_partitioned(spark, path, "set_code").collect()) == ["1", "3", "9"]
 
 
 def test_symbol_score(spark):
@@ -180,7 +184,7 @@ def test_extract_prose_lists(spark):
         (2, "the supertypes are lower case lead-ins and do not count."),
         (3, "The artifact types are clue, food and gold. The artifact types are clue, food and gold."),
         (4, None)], "doc_id bigint, text string")
-    got = sorted(tuple(r) for r in PUB.extract_prose_lists(docs).collect())
+    got = sorted(tuple(r) for r in FS.extract_prose_lists(docs).collect())
     assert got == [(1, "card types", "Artifact"), (1, "card types", "Land"), (1, "supertypes", "Basic"),
                    (1, "supertypes", "Legendary"), (1, "supertypes", "Snow"), (1, "supertypes", "World"),
                    (3, "artifact types", "Clue"), (3, "artifact types", "Food"), (3, "artifact types", "Gold")]
@@ -193,7 +197,7 @@ def test_extract_table_rows_with_rowspan(spark):
             "<tr><td>Beta</td></tr>"
             "<tr><td>2</td><td>Gamma</td><td>x</td></tr></table>")
     pages = spark.createDataFrame([(7, "https://example.test/p", html)], "page_id bigint, url string, html string")
-    got = [(r.number, r.cells) for r in PUB.extract_table_rows(pages).orderBy("row_index").collect()]
+    got = [(r.number, r.cells) for r in FS.extract_table_rows(pages).orderBy("row_index").collect()]
     assert got == [(1, "Alpha"), (1, "Beta"), (2, "Gamma | x")]
 
 
@@ -203,5 +207,5 @@ def test_flatten_complex(spark):
          ("b", [], None, None)],
         "id string, colors array<string>, legalities struct<standard:string, modern:string>, "
         "all_parts array<struct<id:string, name:string>>")
-    got = {r.id: (r.colors, r.legalities, r.all_parts) for r in PUB.flatten_complex(df).collect()}
+    got = {r.id: (r.colors, r.legalities, r.all_parts) for r in S.flatten_complex(df).collect()}
     assert got == {"a": ("W, U", '{"modern":"legal"}', '[{"id":"p"}]'), "b": ("", None, None)}
