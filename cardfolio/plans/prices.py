@@ -54,11 +54,25 @@ def parse_quotes(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def quote_parse_report(feed: DataFrame) -> DataFrame:
-    """Counts of landed rows, rows dropped for an unparseable price and rows dropped for no positive price."""
+    """Per provider: landed rows, rows whose price text does not parse, rows dropped for no positive price,
+    and quotes kept after keeping the latest receipt per quote key.
+
+    One pass over the typed rows (partial aggregation per provider) plus the
+    kept-quote count from the latest-quote plan.
+    """
     t = typed_quotes(feed)
-    return t.agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(F.col("_bad_price")).alias("n_unparseable"),
-                 F.count_if(F.col("price").isNull()).alias("n_dropped"))
+    counts = t.groupBy("provider").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_bad_price")).cast("bigint").alias("n_unparseable"),
+        F.count_if(F.col("price").isNull()).cast("bigint").alias("n_dropped"))
+    kept = latest_quotes(t).groupBy("provider").agg(F.count(F.lit(1)).alias("n_quotes"))
+    return counts.join(kept, "provider", "left").select(
+        "provider", "n_rows", "n_unparseable", "n_dropped", F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"))
+
+
+def quote_parse_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The parse report of the landed quote feed of ``base``."""
+    return quote_parse_report(Tables(spark, base).price_feed)
 
 
 def parse_vendor_quotes(spark: SparkSession, base: str) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from cardfolio.plans.sql_common import CURRENT, printing_uuid
 
+# Price of a landed quote: integer cents for the cents vendor, else the text without '$' and ',' as a decimal.
+_PARSED = "TRY_CAST(nullif(regexp_replace(trim(price_text), '[$,]', '', 'g'), '') AS DECIMAL(38, 10))"
+_PRICE = f"""CASE WHEN provider = 'pennypool' THEN CASE WHEN price_cents > 0 THEN price_cents / 100.0 END
+              ELSE CAST({_PARSED} AS DOUBLE) END"""
+
 # Typed latest quote per (provider, source id, finish, kind, date).
-QUOTES = """WITH typed AS (
+QUOTES = f"""WITH typed AS (
   SELECT provider, source_id, coalesce(lower(trim(sub_type)), 'normal') AS finish, price_kind, quote_date,
-         CASE WHEN provider = 'pennypool' THEN CASE WHEN price_cents > 0 THEN price_cents / 100.0 END
-              ELSE CAST(TRY_CAST(nullif(regexp_replace(trim(price_text), '[$,]', '', 'g'), '') AS DECIMAL(38, 10))
-                        AS DOUBLE) END AS price,
-         upper(currency) AS currency, received_at, quantity
+         {_PRICE} AS price, upper(currency) AS currency, received_at, quantity
   FROM price_feed),
 quotes AS (
   SELECT * FROM typed WHERE price > 0
@@ -79,6 +81,16 @@ SELECT a.* FROM archive a ANTI JOIN new_rows n USING ({_KEY})"""
 RESTART_PRICE_DAY = """SELECT uuid, price_date, source, provider, price_type, finish, price, currency
 FROM price_archive WHERE price_date = '2026-12-15'"""
 
+QUOTE_PARSE_COUNTS = QUOTES + f""",
+counts AS (
+  SELECT provider, count(*) AS n_rows,
+         count(*) FILTER (WHERE provider <> 'pennypool' AND price_text IS NOT NULL AND {_PARSED} IS NULL)
+           AS n_unparseable,
+         count(*) FILTER (WHERE coalesce({_PRICE} <= 0, true)) AS n_dropped
+  FROM price_feed GROUP BY provider)
+SELECT c.provider, c.n_rows, c.n_unparseable, c.n_dropped, coalesce(q.n, 0) AS n_quotes
+FROM counts c LEFT JOIN (SELECT provider, count(*) AS n FROM quotes GROUP BY provider) q USING (provider)"""
+
 REFERENCE_SQL = {
     "parse_vendor_quotes": PARSE_VENDOR_QUOTES,
     "price_feed_streaming": PARSE_VENDOR_QUOTES,
@@ -89,4 +101,5 @@ REFERENCE_SQL = {
     "flatten_price_document": FLATTEN_PRICE_DOCUMENT,
     "restart_price_day": RESTART_PRICE_DAY,
     "archive_upsert": ARCHIVE_UPSERT,
+    "quote_parse_counts": QUOTE_PARSE_COUNTS,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import uuid
 
 from pyspark.sql import Row, Window
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from cardfolio.functions import expressions as X
 from cardfolio.operators import ordering as O
 from cardfolio.plans import prices as PR
+from cardfolio.plans import releases as R
+from cardfolio.plans import sealed as SL
 from cardfolio.operators import quality as Q
 from cardfolio.operators import shaping as S
 from cardfolio.plans import publish as PUB
 from cardfolio.sinks import files as SK
 from cardfolio.sources import files as FS
+from cardfolio.sources.tables import SCHEMAS
 
 
 def test_uuid5_matches_python(spark):
@@ -209,3 +213,51 @@ def test_flatten_complex(spark):
         "all_parts array<struct<id:string, name:string>>")
     got = {r.id: (r.colors, r.legalities, r.all_parts) for r in S.flatten_complex(df).collect()}
     assert got == {"a": ("W, U", '{"modern":"legal"}', '[{"id":"p"}]'), "b": ("", None, None)}
+
+
+SEALED_CONTENTS = SCHEMAS["sealed_contents"]
+
+
+def test_variable_combinations_brute_force(spark):
+    from itertools import combinations_with_replacement
+
+    def line(product, k, chances, declared):
+        opts = [Row(chance=c, contents=[Row(content_type="card", ref_set="S", ref_name=f"o{i}", ref_number=str(i),
+                                            count=1)]) for i, c in enumerate(chances)]
+        return ("S", product, "variable", None, None, None, None, k, None, opts, declared)
+
+    rows = [line("P", 2, [3, 1, 2], 36), line("P", None, [5, 7], 11), line("Q", 3, [1, 2], None),
+            ("S", "P", "card", "S", "x", "1", None, 1, False, None, None)]
+    sc = spark.createDataFrame(rows, SEALED_CONTENTS)
+    got = sorted(tuple(r) for r in SL.expand_choices(sc).collect())
+
+    want = []
+    for product in ("P", "Q"):
+        n = 0
+        for _, _, _, _, _, _, _, k, _, opts, declared in [r for r in rows if r[1] == product and r[2] == "variable"]:
+            combos = list(combinations_with_replacement(range(len(opts)), k or 1))
+            chances = [math.prod(opts[i].chance for i in c) for c in combos]
+            for ch in chances:
+                want.append(("S", product, n, ch, declared is not None and declared != sum(chances)))
+                n += 1
+    assert got == sorted(want)
+
+
+def test_booster_rows_brute_force(spark):
+    # made-up booster configuration for the test
+    cfg = {"play": {"boosters": [{"contents": {"common": 10, "rare": 1}, "weight": 5}, {"contents": {"foil": 1}}],
+                    "sheets": {"common": {"cards": {"u1": 1, "u2": 3}, "foil": False, "totalWeight": 4},
+                               "rare": {"cards": {"u3": 2}, "totalWeight": 9},
+                               "foil": {"cards": {"u1": 1}, "foil": True}}},
+           "collector": {"boosters": [{"contents": {"rare": 2}, "weight": 1}], "sheets": {"rare": {"cards": {"u3": 1}}}}}
+    rs = spark.createDataFrame([("S1", json.dumps(cfg)), ("S2", None)], "set_code string, booster_json string")
+    got = sorted(tuple(r) for r in R.booster_rows(rs).collect())
+    want = []
+    for booster, b in cfg.items():
+        for sheet, s in b["sheets"].items():
+            for uuid_, w in s["cards"].items():
+                want.append(("sheet_card", "S1", booster, sheet, uuid_, None, w, None, s.get("foil")))
+        for i, layout in enumerate(b["boosters"]):
+            for sheet, n in layout["contents"].items():
+                want.append(("layout", "S1", booster, sheet, None, i, n, layout.get("weight", 1), None))
+    assert sorted(got, key=str) == sorted(want, key=str)
