@@ -70,3 +70,31 @@ def dense_rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequenc
     ranked = rank_within_groups(keys, group, order, out).select(*[F.col(c).alias("_r_" + c) for c in cols], out)
     cond = [df[c].eqNullSafe(ranked["_r_" + c]) for c in cols]
     return df.join(ranked, cond).drop(*["_r_" + c for c in cols])
+
+
+def running_sum_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str,
+                              num_partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` in ``order`` within ``group`` (the current row included), skew-safe.
+
+    Rows are range-partitioned on (group, order) as in
+    :func:`rank_within_groups`; each partition's slice of a group gets a
+    local running sum (a window over that slice only, so bounded by one
+    range partition), and each slice adds the totals of the group's earlier
+    slices.  ``order`` must be a total order.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group, *order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    tagged = cut_lineage(ranged.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
+    slice_w = Window.partitionBy("_pid", *group).orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local", F.sum(value).over(slice_w))
+    grp_cols = list(group)
+    totals = tagged.groupBy("_pid", *grp_cols).agg(F.sum(value).alias("_t"))
+    w = Window.partitionBy(*grp_cols).orderBy("_pid") if grp_cols else Window.orderBy("_pid")
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                                      F.lit(0)))
+    offsets = offsets.select(F.col("_pid").alias("_opid"), *[F.col(g).alias("_og_" + g) for g in grp_cols], "_offset")
+    cond = [local["_pid"] == offsets["_opid"]] + [local[g].eqNullSafe(offsets["_og_" + g]) for g in grp_cols]
+    return local.join(offsets, cond).withColumn(out, F.col("_offset") + F.col("_local")) \
+        .drop("_pid", "_mid", "_local", "_offset", "_opid", *["_og_" + g for g in grp_cols])

@@ -131,23 +131,26 @@ def duel_deck_sides(spark: SparkSession, base: str) -> DataFrame:
     """Deck letter per item of duel-deck releases: a new letter starts at a non-token, non-basic-land
     row that directly follows a basic land in number order; tokens get null.
 
-    Duel-deck releases are small fixed products, so one window per release is bounded.
+    Gaps and islands without a window over a whole release: rows are ranked
+    within their release (skew-safe), each row finds its predecessor by an
+    equi-join on rank - 1, and the segment number is a skew-safe running sum
+    of segment starts.
     """
     cur = P.with_release(spark, base, P.current(spark, base), ["set_type"]).withColumn("_s", F.upper("set_code"))
     dd = cur.filter((F.col("rel_set_type") == "duel_deck") | F.col("_s").startswith("DD") | (F.col("_s") == "GS1"))
-    dd = dd.withColumns({
-        "_basic": F.coalesce(F.col("type_line").startswith("Basic Land"), F.lit(False)),
-        "_token": F.coalesce(F.col("type_line").rlike("Token|Emblem"), F.lit(False)),
-        "_num": F.regexp_extract("collector_number", r"^([0-9]+)", 1).try_cast("int"),
-    })
-    w = Window.partitionBy("_s").orderBy(F.col("_num").asc_nulls_first(), "collector_number", "id")
-    prev_basic = F.coalesce(F.lag("_basic").over(w), F.lit(False))
-    dd = dd.withColumn("_start", (prev_basic & ~F.col("_basic") & ~F.col("_token")).cast("int"))
-    seg = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    dd = dd.withColumn("_seg", seg)
+    dd = dd.select("_s", "id", "collector_number",
+                   F.coalesce(F.col("type_line").startswith("Basic Land"), F.lit(False)).alias("_basic"),
+                   F.coalesce(F.col("type_line").rlike("Token|Emblem"), F.lit(False)).alias("_token"),
+                   F.regexp_extract("collector_number", r"^([0-9]+)", 1).try_cast("int").alias("_num"))
+    ranked = O.rank_within_groups(dd, ["_s"], ["_num", "collector_number", "id"], "_rank")
+    prev = ranked.select(F.col("_s").alias("_ps"), (F.col("_rank") + 1).alias("_prank"), F.col("_basic").alias("_prev_basic"))
+    j = ranked.join(prev, (ranked["_s"] == prev["_ps"]) & (ranked["_rank"] == prev["_prank"]), "left")
+    starts = j.withColumn("_start", (F.coalesce(F.col("_prev_basic"), F.lit(False)) & ~F.col("_basic")
+                                     & ~F.col("_token")).cast("bigint")).drop("_ps", "_prank", "_prev_basic")
+    seg = O.running_sum_within_groups(starts, ["_s"], ["_rank"], "_start", "_seg")
     letter = F.when(F.col("_token"), F.lit(None).cast("string")).otherwise(
         F.when(F.col("_seg") < 26, F.expr("char(97 + _seg)")))
-    return dd.select(F.col("_s").alias("set_code"), "id", "collector_number", letter.alias("duel_deck"))
+    return seg.select(F.col("_s").alias("set_code"), "id", "collector_number", letter.alias("duel_deck"))
 
 
 def foil_nonfoil_links(spark: SparkSession, base: str, releases: Sequence[str] | None = None) -> DataFrame:
@@ -188,15 +191,16 @@ def label_composites(df: DataFrame, triplets: DataFrame) -> DataFrame:
     """Label composite items from (part_a, part_b, result) name triplets.
 
     Parts get side ``a`` and name ``part // result``; the result gets side ``b``;
-    the previous name becomes ``face_name``.  The triplet table is small
-    (one row per composite) and broadcast.
+    the previous name becomes ``face_name``.  The triplet table has one row
+    per composite item; adaptive execution broadcasts it when it measures it
+    as small.
     """
     roles = triplets.select(F.explode(F.array(
         F.struct(F.col("part_a").alias("_n"), F.lit("a").alias("_side"), F.col("result").alias("_result")),
         F.struct(F.col("part_b").alias("_n"), F.lit("a").alias("_side"), F.col("result").alias("_result")),
         F.struct(F.col("result").alias("_n"), F.lit("b").alias("_side"), F.lit(None).cast("string").alias("_result")),
     )).alias("r")).select("r.*").dropDuplicates(["_n"])
-    j = df.join(F.broadcast(roles), df["name"] == roles["_n"], "left")
+    j = df.join(roles, df["name"] == roles["_n"], "left")
     is_meld = (F.col("layout") == "meld") & F.col("_side").isNotNull()
     return j.withColumns({
         "face_name": F.when(is_meld, F.col("name")),
@@ -258,7 +262,7 @@ def leadership_skills(spark: SparkSession, base: str, as_of: str = "2026-11-15")
     cur = P.current(spark, base)
     active = R.active_sets(spark, base, as_of).select(F.col("set_code").alias("_active"))
     p = I.resolve_part_fields(I.explode_parts(cur))
-    p = p.join(F.broadcast(active), F.upper(p["set_code"]) == active["_active"], "left")
+    p = p.join(active, F.upper(p["set_code"]) == active["_active"], "left")
     tl = F.coalesce(F.col("type_line"), F.lit(""))
     text = F.coalesce(F.col("oracle_text"), F.lit(""))
     legendary = tl.contains("Legendary")

@@ -261,3 +261,12 @@ def test_booster_rows_brute_force(spark):
             for sheet, n in layout["contents"].items():
                 want.append(("layout", "S1", booster, sheet, None, i, n, layout.get("weight", 1), None))
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_running_sum_within_groups_matches_window(spark):
+    rows = [("hot" if i % 4 else f"g{i % 5}", (i * 37) % 500, i, i % 3) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, v int, i int, x bigint")
+    got = {r.i: r.s for r in O.running_sum_within_groups(df, ["g"], ["v", "i"], "x", "s", num_partitions=12).collect()}
+    w = Window.partitionBy("g").orderBy("v", "i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = {r.i: r.s for r in df.withColumn("s", F.sum("x").over(w)).collect()}
+    assert got == want
