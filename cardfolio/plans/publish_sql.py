@@ -2,6 +2,17 @@
 
 from __future__ import annotations
 
+from cardfolio.operators.shaping import camel
+
+# Top-level columns of the landed item feed, in table order.
+FEED_COLUMNS = (
+    "id", "oracle_id", "name", "lang", "set_code", "collector_number", "released_at", "layout", "rarity", "type_line",
+    "oracle_text", "mana_cost", "cmc", "power", "toughness", "colors", "color_identity", "finishes", "games",
+    "keywords", "promo_types", "frame_effects", "multiverse_ids", "market_product_id", "eu_market_id", "mtgo_id",
+    "illustration_id", "artist", "border_color", "frame", "booster", "printed_name", "watermark", "legalities",
+    "all_parts", "card_faces", "updated_at",
+)
+
 # Current item feed: usable rows (a name after trimming, a language), latest version per id.
 CURRENT_CARD_FEED = """WITH u AS (
   SELECT * FROM card_feed WHERE name IS NOT NULL AND trim(name) <> '' AND lang IS NOT NULL),
@@ -10,6 +21,24 @@ c AS (SELECT *, count(DISTINCT updated_at) OVER (PARTITION BY id) AS n_versions
 SELECT id, trim(name) AS name, lang, upper(set_code) AS set_code, collector_number, layout, updated_at, n_versions
 FROM c"""
 
+CAMEL_CASE_COLUMNS = "SELECT " + ", ".join(f'{c} AS "{camel(c)}"' for c in FEED_COLUMNS) + " FROM card_feed"
+
+CONFORM_OUTPUT_PROFILE = """SELECT artist, border_color AS "borderColor", colors, CAST(NULL AS VARCHAR) AS "faceName",
+  CAST(NULL AS VARCHAR) AS "flavorName", frame, id, lang AS language, cmc AS "manaValue", name,
+  collector_number AS number, set_code AS "setCode"
+FROM card_feed"""
+
+# Required columns: id, name, set_code, cmc (numeric), legalities (struct), rarity, artist_id (absent from the feed).
+_REQUIRED = ("id", "name", "set_code", "cmc", "legalities", "rarity", "artist_id")
+SCHEMA_CONTRACT_REPORT = ("SELECT * FROM (VALUES ('artist_id', 'missing', 0), "
+                          + ", ".join(f"('{c}', 'extra', 0)" for c in FEED_COLUMNS if c not in _REQUIRED)
+                          + """) t("column", issue, n)
+UNION ALL
+SELECT 'name', 'rejected_rows', count(*) FILTER (WHERE name IS NULL OR trim(name) = '') FROM card_feed""")
+
 REFERENCE_SQL = {
     "current_card_feed": CURRENT_CARD_FEED,
+    "camel_case_columns": CAMEL_CASE_COLUMNS,
+    "conform_output_profile": CONFORM_OUTPUT_PROFILE,
+    "schema_contract_report": SCHEMA_CONTRACT_REPORT,
 }
