@@ -158,3 +158,9 @@ def part_side(pos: Column) -> Column:
     return F.when(pos.isNull(), F.lit(None).cast("string")).when(
         pos < len(rules.SIDE_LETTERS), F.element_at(letters, (pos + 1).cast("int"))
     ).otherwise(F.lit(rules.SIDE_LETTERS[0]))
+
+
+def parse_money(text: Column | str) -> Column:
+    """A price text as a double: surrounding blanks, ``$`` and ``,`` removed; null when empty or not a number."""
+    cleaned = F.nullif(F.regexp_replace(F.trim(_col(text)), r"[$,]", ""), F.lit(""))
+    return cleaned.try_cast("decimal(38,10)").cast("double")

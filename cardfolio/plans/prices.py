@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardfolio.functions import expressions as X
 from cardfolio.operators import items as I
 from cardfolio.operators import ordering as O
 from cardfolio.plans import items as P
@@ -31,8 +32,7 @@ def typed_quotes(feed: DataFrame) -> DataFrame:
     Rows whose price is missing, unparseable or not above 0 get a null price
     (the caller drops them); ``_bad_price`` marks text that failed to parse.
     """
-    text = F.regexp_replace(F.trim(F.col("price_text")), r"[$,]", "")
-    parsed = F.nullif(text, F.lit("")).try_cast("decimal(38,10)").cast("double")
+    parsed = X.parse_money("price_text")
     cents = F.when(F.col("price_cents") > 0, F.col("price_cents") / F.lit(100.0))
     price = F.when(F.col("provider") == "pennypool", cents).otherwise(parsed)
     finish = F.coalesce(F.lower(F.trim(F.col("sub_type"))), F.lit("normal"))
