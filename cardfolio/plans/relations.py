@@ -279,3 +279,43 @@ def leadership_skills(spark: SparkSession, base: str, as_of: str = "2026-11-15")
     rec = F.struct(brawl.alias("brawl"), commander.alias("commander"), oathbreaker.alias("oathbreaker"),
                    pauper_commander.alias("pauper_commander"), predh.alias("predh"))
     return p.select("id", "face_id", F.when(brawl | commander | oathbreaker | pauper_commander | predh, rec).alias("leadership_skills"))
+
+
+def link_nearby(df: DataFrame, target_col: str, keys: Sequence[str] = ("set_code", "lang"), name_col: str = "name",
+                number_col: str = "collector_number", id_col: str = "uuid", tolerance: int = 1) -> DataFrame:
+    """Link each row to the rows named by its ``target_col`` within the same ``keys`` (release and language).
+
+    Strict links also need the leading numbers to differ by at most
+    ``tolerance``; loose links match the name alone.  A row keeps its strict
+    links unless they are empty, or hold one entry while the loose links hold
+    more, in which case it takes the loose links.  One equi-join on
+    (keys, name) with the number rule as a residual; returns (``id_col``,
+    ``links``: sorted ids).
+    """
+    lead = F.regexp_extract(F.col(number_col), r"^([0-9]+)", 1).try_cast("bigint")
+    src = df.filter(F.col(target_col).isNotNull()).select(
+        *keys, F.col(id_col).alias("_src"), F.col(target_col).alias("_target"), lead.alias("_sn"))
+    dst = df.select(*[F.col(k).alias("_d_" + k) for k in keys], F.col(name_col).alias("_dname"),
+                    F.col(id_col).alias("_dst"), lead.alias("_dn"))
+    cond = [src[k].eqNullSafe(dst["_d_" + k]) for k in keys] + [src["_target"] == dst["_dname"]]
+    j = src.join(dst, cond).filter(F.col("_src") != F.col("_dst"))
+    strict = F.coalesce(F.abs(F.col("_sn") - F.col("_dn")) <= tolerance, F.lit(False))
+    per = j.groupBy("_src").agg(F.array_sort(F.collect_set(F.when(strict, F.col("_dst")))).alias("_strict"),
+                                F.array_sort(F.collect_set("_dst")).alias("_loose"))
+    use_loose = (F.size("_strict") == 0) | ((F.size("_strict") == 1) & (F.size("_loose") > 1))
+    return per.select(F.col("_src").alias(id_col),
+                      F.when(use_loose, F.col("_loose")).otherwise(F.col("_strict")).alias("links"))
+
+
+def inherit_from_related(df: DataFrame, names_col: str, value_col: str, name_col: str = "name",
+                         donors: DataFrame | None = None) -> DataFrame:
+    """Fill a null ``value_col`` from the first name in ``names_col`` (a sorted list of related names).
+
+    The donor value of a name is its smallest non-null value among ``donors``
+    (default: ``df`` itself), aggregated once per name and joined back, so a
+    popular name never fans out.
+    """
+    d = (donors if donors is not None else df).filter(F.col(value_col).isNotNull()) \
+        .groupBy(F.col(name_col).alias("_donor")).agg(F.min(value_col).alias("_inherited"))
+    j = df.withColumn("_donor", F.get(F.col(names_col), 0)).join(d, "_donor", "left")
+    return j.withColumn(value_col, F.coalesce(F.col(value_col), F.col("_inherited"))).drop("_donor", "_inherited")

@@ -270,3 +270,27 @@ def test_running_sum_within_groups_matches_window(spark):
     w = Window.partitionBy("g").orderBy("v", "i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = {r.i: r.s for r in df.withColumn("s", F.sum("x").over(w)).collect()}
     assert got == want
+
+
+def test_link_nearby_strict_and_fallback(spark):
+    from cardfolio.plans import relations as REL
+
+    rows = [("S", "en", "Part A", "10", "pa", "Whole"), ("S", "en", "Part B", "12", "pb", "Whole"),
+            ("S", "en", "Whole", "11", "w1", None), ("S", "en", "Whole", "40", "w2", None),
+            ("S", "en", "Lone", "5", "lo", "Far"), ("S", "en", "Far", "90", "f1", None),
+            ("S", "de", "Part A", "10", "pa-de", "Whole")]
+    df = spark.createDataFrame(rows, "set_code string, lang string, name string, collector_number string, "
+                                     "uuid string, target string")
+    got = {r.uuid: r.links for r in REL.link_nearby(df, "target").collect()}
+    # strict match has one entry while names alone give two: the loose links win
+    assert got == {"pa": ["w1", "w2"], "pb": ["w1", "w2"], "lo": ["f1"]}
+
+
+def test_inherit_from_related(spark):
+    from cardfolio.plans import relations as REL
+
+    tokens = spark.createDataFrame([("t1", ["Beast", "Zebra"], None), ("t2", [], None), ("t3", ["Beast"], 7.0)],
+                                   "name string, rel array<string>, mv double")
+    donors = spark.createDataFrame([("Beast", 3.0), ("Beast", 2.0), ("Zebra", 9.0)], "name string, mv double")
+    got = {r.name: r.mv for r in REL.inherit_from_related(tokens, "rel", "mv", donors=donors).collect()}
+    assert got == {"t1": 2.0, "t2": None, "t3": 7.0}
