@@ -122,6 +122,32 @@ def foreign_rows(cur: DataFrame) -> DataFrame:
                       X.uuid5(F.concat(F.col("_fid"), F.lit("a_"), F.col("lang"))).alias("foreign_uuid"))
 
 
+def foreign_part_rows(cur: DataFrame, parts: DataFrame) -> DataFrame:
+    """Translations aligned to parts: (id, face_id, language, name, foreign_uuid) for each English part.
+
+    The translation row of a (release, number, language) is chosen as in
+    :func:`foreign_rows`; the first part keeps the item's translated name.
+    A later part takes the translation's own part at
+    the same index (its printed name, null when that part has none: a matched
+    null overwrites); the id is UUIDv5 of the foreign id + side + ``_`` +
+    language code, so the first part keeps the item-level id.
+    """
+    cur = cur.withColumn("_s", F.upper("set_code"))
+    tr = cur.filter((F.col("lang") != "en") & F.col("printed_name").isNotNull()
+                    & ~F.col("collector_number").rlike("[sd†]$"))
+    tr = tr.select("_s", "collector_number", F.col("id").alias("_fid"), "language", "lang", "printed_name",
+                   F.col("card_faces").alias("_faces"))
+    best = O.keep_best(tr, ["_s", "collector_number", "language"], [F.col("_fid")])
+    en = parts.filter(F.col("lang") == "en").select("id", "face_id", "side", F.upper("set_code").alias("_s"),
+                                                    "collector_number")
+    j = en.join(best, ["_s", "collector_number"])
+    has_part = F.col("face_id") < F.coalesce(F.size("_faces"), F.lit(0))
+    name = F.when(F.col("face_id") == 0, F.col("printed_name")) \
+        .when(has_part, F.get("_faces", F.col("face_id").cast("int"))["printed_name"])
+    fuuid = X.uuid5(F.concat(F.col("_fid"), I.side_or_a("side"), F.lit("_"), F.col("lang")))
+    return j.select("id", "face_id", "language", name.alias("name"), fuuid.alias("foreign_uuid"))
+
+
 def foreign_data(spark: SparkSession, base: str) -> DataFrame:
     """Non-English printings attached to English rows of the same release and number."""
     return foreign_rows(P.language_labeled(spark, base))

@@ -64,3 +64,21 @@ def test_price_build_window_and_documents(spark, small, tmp_path):
     assert sorted(map(tuple, flat.select(*cols).collect())) == sorted(map(tuple, window.select(*cols).collect()))
     smallest = window.groupBy("uuid", "source", "provider").agg(F.min("currency").alias("c"))
     assert flat.join(smallest, ["uuid", "source", "provider"]).filter(F.col("currency") != F.col("c")).count() == 0
+
+
+def test_part_translations_agree_with_item_translations(spark, data_dir):
+    import os
+
+    from cardfolio.operators import items as I
+    from cardfolio.plans import items as P
+    from cardfolio.plans import relations as REL
+
+    base = os.path.join(data_dir, "sf0.01")
+    labelled = P.language_labeled(spark, base)
+    parts = I.explode_parts(labelled)
+    per_part = REL.foreign_part_rows(labelled, parts)
+    first = per_part.filter("face_id = 0").select("id", "language", "name", "foreign_uuid")
+    item = REL.foreign_rows(labelled)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, item.collect()))
+    later = per_part.filter("face_id > 0").collect()
+    assert all(r.foreign_uuid not in {x.foreign_uuid for x in item.collect()} for r in later[:50])
