@@ -159,7 +159,7 @@ def write_quotes(quotes: DataFrame, path: str) -> DataFrame:
     The landed feed is parsed once; each vendor mapping then reads only its
     provider's folder (partition pruning) instead of re-parsing the feed.
     """
-    quotes.write.mode("overwrite").partitionBy("provider").parquet(path)
+    quotes.hint("rebalance", "provider").write.mode("overwrite").partitionBy("provider").parquet(path)
     schema = "source_id string, finish string, price_kind string, quote_date date, price double, currency string, " \
              "received_at timestamp, quantity bigint, provider string"
     return quotes.sparkSession.read.schema(schema).parquet(path)
@@ -211,9 +211,9 @@ def write_history(df: DataFrame, path: str, days: list[str] | None = None) -> No
     out = df.select(*HISTORY_COLUMNS)
     if days is not None:
         out = out.filter(F.col("price_date").isin(*days))
-    # Range partitions on (date, uuid): a task writes one slice of one or a few days, and a large day is
-    # spread over many tasks instead of landing in one.
-    (out.repartitionByRange("price_date", "uuid").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalanced on the date: adaptive execution splits a large day over several tasks and packs small days
+    # together, so each day gets a few well-sized files instead of one per upstream task.
+    (out.hint("rebalance", "price_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("price_date").parquet(path))
 
 

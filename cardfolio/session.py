@@ -66,17 +66,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the checkpointed frame.
-
-    Iterative jobs call this once per round so that plans and lineage stay
-    short and a lost executor recomputes from the checkpoint, not from the
-    first round.  Without ``spark.checkpoint.dir`` only a local session may
-    use a fresh temporary folder.
+    """Materialise ``df`` as a Parquet table in a fresh folder of the shared work area and read it back.
+
+    Iterative jobs call this once per round, and multi-use intermediates once,
+    so plans and lineage stay short and a lost executor recomputes from the
+    stored table, not from the first round.  A written table costs one pass
+    over the data (``DataFrame.checkpoint`` without a cache computes the plan
+    twice: once for the action, once to write).  Without
+    ``spark.checkpoint.dir`` only a local session may use a temporary folder.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = checkpoint_dir(spark)
-        if not root:
-            sc.setCheckpointDir(work_dir(spark, "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
