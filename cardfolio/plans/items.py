@@ -223,12 +223,16 @@ def rule_flags(spark: SparkSession, base: str) -> DataFrame:
                (F.col("released_at") != F.col("rel_release_date"))), F.col("released_at")).alias("original_release_date"))
 
 
-def format_extract(spark: SparkSession, base: str, fmt: str = "modern") -> DataFrame:
-    """Printings Legal or Restricted in one format, with a name."""
-    cur = current(spark, base)
+def playable_in(cur: DataFrame, fmt: str) -> DataFrame:
+    """Current rows Legal or Restricted in ``fmt`` and with a name, plus their title-cased ``status``."""
     st = F.lower(F.col("legalities")[fmt])
     kept = cur.filter(st.isin("legal", "restricted") & F.col("name").isNotNull() & (F.trim(F.col("name")) != ""))
-    return kept.select(F.upper("set_code").alias("set_code"), "id", X.capitalize_first(F.col("legalities")[fmt]).alias("status"))
+    return kept.withColumn("status", X.capitalize_first(F.col("legalities")[fmt]))
+
+
+def format_extract(spark: SparkSession, base: str, fmt: str = "modern") -> DataFrame:
+    """Printings Legal or Restricted in one format, with a name."""
+    return playable_in(current(spark, base), fmt).select(F.upper("set_code").alias("set_code"), "id", "status")
 
 
 def fully_rated_releases(spark: SparkSession, base: str, fmt: str = "modern") -> DataFrame:
