@@ -253,8 +253,13 @@ def prune_to_window(spark: SparkSession, history_path: str, out_path: str, as_of
     return expired_dates(hist, as_of, days)
 
 
-def ninety_day_window(spark: SparkSession, base: str) -> DataFrame:
-    return window_rows(Tables(spark, base).price_archive).select(*HISTORY_COLUMNS)
+def ninety_day_window(spark: SparkSession, base: str, as_of: str = "2026-12-31", days: int = 90) -> DataFrame:
+    """Store the archive by date, write its 90-day window as a new table version that leaves the expired date
+    partitions out, and read that version back.  The expired dates are listed by :func:`expired_dates`."""
+    root = work_dir(spark, "price-window")
+    write_history(Tables(spark, base).price_archive, f"{root}/history")
+    prune_to_window(spark, f"{root}/history", f"{root}/window", as_of, days)
+    return read_history(spark, f"{root}/window").select(*HISTORY_COLUMNS)
 
 
 def sorted_map(key: str, value: str) -> F.Column:

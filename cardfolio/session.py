@@ -39,14 +39,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Like ``checkpoint_dir`` but fails clearly when the session names none."""
-    value = checkpoint_dir(spark)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
-    return value
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for the files one job run writes.
 
