@@ -294,3 +294,20 @@ def test_inherit_from_related(spark):
     donors = spark.createDataFrame([("Beast", 3.0), ("Beast", 2.0), ("Zebra", 9.0)], "name string, mv double")
     got = {r.name: r.mv for r in REL.inherit_from_related(tokens, "rel", "mv", donors=donors).collect()}
     assert got == {"t1": 2.0, "t2": None, "t3": 7.0}
+
+
+def test_deck_leaves(spark):
+    sc = spark.createDataFrame([("S", "Box ", "deck", "S", " Deck A", None, None, 1, None, None, None),
+                                ("S", "Box", "deck", "S", "Missing", None, None, 1, None, None, None)], SEALED_CONTENTS)
+    entry = "array<struct<uuid:string, count:bigint, is_foil:boolean, is_etched:boolean>>"
+    decks = spark.createDataFrame(
+        [("s", "Deck A", [("u1", 1, True, True), ("u2", 2, True, False), ("u3", 1, False, False), ("zz", 1, True, True)],
+          [("u4", 1, False, True)])],
+        f"set_code string, deck_name string, main_board {entry}, side_board {entry}")
+    for b in ("commander", "display_commander", "tokens", "planes", "schemes"):
+        decks = decks.withColumn(b, F.lit(None).cast(entry))
+    catalog = spark.createDataFrame([("u1", ["nonfoil", "etched"]), ("u2", ["nonfoil"]), ("u3", ["foil"]), ("u4", ["foil"])],
+                                    "uuid string, finishes array<string>")
+    got = sorted(tuple(r) for r in SL.deck_leaves(sc, decks, catalog).collect())
+    assert got == [("S", "Box", "u1", "etched"), ("S", "Box", "u2", "nonfoil"), ("S", "Box", "u3", "nonfoil"),
+                   ("S", "Box", "u4", "nonfoil")]
