@@ -311,3 +311,15 @@ def test_deck_leaves(spark):
     got = sorted(tuple(r) for r in SL.deck_leaves(sc, decks, catalog).collect())
     assert got == [("S", "Box", "u1", "etched"), ("S", "Box", "u2", "nonfoil"), ("S", "Box", "u3", "nonfoil"),
                    ("S", "Box", "u4", "nonfoil")]
+
+
+def test_cut_lineage_writes_under_the_shared_checkpoint_folder(spark):
+    from cardfolio.session import cut_lineage
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    df = spark.createDataFrame([(1, ["a"], None), (2, [], {"k": 1})], "i int, a array<string>, m map<string,int>")
+    cut = cut_lineage(df)
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    assert all(f.replace("file://", "").replace("file:", "").startswith(root) for f in cut.inputFiles())
+    empty = cut_lineage(df.filter("i > 5"))
+    assert empty.count() == 0 and empty.schema == df.schema
