@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cardfolio.operators.shaping import camel
+from cardfolio.plans.sql_common import CURRENT
 
 # Top-level columns of the landed item feed, in table order.
 FEED_COLUMNS = (
@@ -36,9 +37,51 @@ SCHEMA_CONTRACT_REPORT = ("SELECT * FROM (VALUES ('artist_id', 'missing', 0), "
 UNION ALL
 SELECT 'name', 'rejected_rows', count(*) FILTER (WHERE name IS NULL OR trim(name) = '') FROM card_feed""")
 
+FORMATS = ("standard", "pioneer", "modern", "legacy", "vintage", "commander", "pauper")
+
+
+def _object(pairs: list[tuple[str, str]]) -> str:
+    """A compact JSON object text of (key, JSON value text) pairs, leaving out pairs whose value is null."""
+    items = ", ".join(f"""CASE WHEN ({v}) IS NOT NULL THEN '"{k}":' || ({v}) END""" for k, v in pairs)
+    return f"('{{' || array_to_string(list_filter([{items}], lambda x: x IS NOT NULL), ',') || '}}')"
+
+
+def _status(f: str) -> str:
+    v = f"legalities.{f}"
+    return (f"CASE WHEN {v} IS NULL OR {v} = 'not_legal' OR coalesce(r.set_type = 'memorabilia', false) THEN NULL "
+            f"ELSE to_json(upper(substr({v}, 1, 1)) || substr({v}, 2)) END")
+
+
+CLEAN_FOR_OUTPUT = CURRENT + """,
+r AS (SELECT upper(set_code) AS code, set_type FROM release_sets)
+SELECT c.id, """ + _object([
+    ("colors", "to_json(list_sort(c.colors))"),
+    ("finishes", "to_json(list_sort(c.finishes))"),
+    ("isFunny", "CASE WHEN r.set_type = 'funny' THEN 'true' END"),
+    ("legalities", _object([(f, _status(f)) for f in sorted(FORMATS)])),
+    ("name", "to_json(nullif(c.name, ''))"),
+    ("number", "to_json(nullif(c.collector_number, ''))"),
+    ("promoTypes", "CASE WHEN len(c.promo_types) > 0 THEN to_json(c.promo_types) END"),
+    ("setCode", "to_json(nullif(c.set_code, ''))"),
+    ("watermark", "to_json(nullif(c.watermark, ''))"),
+]) + """ AS record_json
+FROM cur c LEFT JOIN r ON r.code = upper(c.set_code)"""
+
+_PART_FIELDS = ("id", "component", "name", "type_line")
+
+FLAT_SINK_VALUES = CURRENT + """
+SELECT id, array_to_string(colors, ', ') AS colors,
+  CASE WHEN legalities IS NOT NULL THEN """ + _object([(f, f"to_json(legalities.{f})") for f in FORMATS]) + """ END
+    AS legalities,
+  CASE WHEN all_parts IS NOT NULL THEN '[' || array_to_string(list_transform(all_parts, lambda p: """ + _object(
+    [(f, f"to_json(p.{f})") for f in _PART_FIELDS]) + """), ',') || ']' END AS all_parts
+FROM cur"""
+
 REFERENCE_SQL = {
     "current_card_feed": CURRENT_CARD_FEED,
     "camel_case_columns": CAMEL_CASE_COLUMNS,
     "conform_output_profile": CONFORM_OUTPUT_PROFILE,
     "schema_contract_report": SCHEMA_CONTRACT_REPORT,
+    "clean_for_output": CLEAN_FOR_OUTPUT,
+    "flat_sink_values": FLAT_SINK_VALUES,
 }
