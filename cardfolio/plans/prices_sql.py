@@ -78,6 +78,24 @@ SELECT * FROM new_rows
 UNION ALL
 SELECT a.* FROM archive a ANTI JOIN new_rows n USING ({_KEY})"""
 
+# Nested per-uuid document: source > provider > {buylist, currency, retail} > finish > date > price, keys sorted.
+NESTED_PRICE_DOCUMENT = "WITH w AS (" + NINETY_DAY_WINDOW + """),
+f AS (SELECT uuid, source, provider, price_type, finish, min(currency) AS cur,
+             '{' || string_agg(to_json(price_date) || ':' || to_json(price), ',' ORDER BY price_date) || '}' AS j
+      FROM w GROUP BY ALL),
+t AS (SELECT uuid, source, provider, price_type, min(cur) AS cur,
+             '{' || string_agg(to_json(finish) || ':' || j, ',' ORDER BY finish) || '}' AS j
+      FROM f GROUP BY ALL),
+p AS (SELECT uuid, source, provider,
+             '{"buylist":' || coalesce(max(j) FILTER (WHERE price_type = 'buylist'), '{}') || ',"currency":'
+             || to_json(min(cur)) || ',"retail":' || coalesce(max(j) FILTER (WHERE price_type = 'retail'), '{}')
+             || '}' AS j
+      FROM t GROUP BY ALL),
+s AS (SELECT uuid, source, '{' || string_agg(to_json(provider) || ':' || j, ',' ORDER BY provider) || '}' AS j
+      FROM p GROUP BY ALL)
+SELECT uuid, '{' || string_agg(to_json(source) || ':' || j, ',' ORDER BY source) || '}' AS prices_json
+FROM s GROUP BY uuid"""
+
 RESTART_PRICE_DAY = """SELECT uuid, price_date, source, provider, price_type, finish, price, currency
 FROM price_archive WHERE price_date = '2026-12-15'"""
 
@@ -102,4 +120,5 @@ REFERENCE_SQL = {
     "restart_price_day": RESTART_PRICE_DAY,
     "archive_upsert": ARCHIVE_UPSERT,
     "quote_parse_counts": QUOTE_PARSE_COUNTS,
+    "nested_price_document": NESTED_PRICE_DOCUMENT,
 }

@@ -77,6 +77,16 @@ SELECT id, array_to_string(colors, ', ') AS colors,
     [(f, f"to_json(p.{f})") for f in _PART_FIELDS]) + """), ',') || ']' END AS all_parts
 FROM cur"""
 
+# One CSV per non-empty table: current items (flat values) and de-duplicated rulings.
+WRITE_CSV_TABLES = CURRENT + """
+SELECT 'cards' AS table_name, count(*) AS n_rows FROM cur
+UNION ALL
+SELECT 'rulings', count(*) FROM (SELECT DISTINCT oracle_id, published_at, trim(comment), source FROM card_rulings)"""
+
+# One document per upper-cased release, holding every current item of it.
+WRITE_SET_DOCUMENTS = CURRENT + """
+SELECT upper(set_code) AS set_code, count(*) AS n_cards FROM cur GROUP BY 1"""
+
 REFERENCE_SQL = {
     "current_card_feed": CURRENT_CARD_FEED,
     "camel_case_columns": CAMEL_CASE_COLUMNS,
@@ -84,4 +94,6 @@ REFERENCE_SQL = {
     "schema_contract_report": SCHEMA_CONTRACT_REPORT,
     "clean_for_output": CLEAN_FOR_OUTPUT,
     "flat_sink_values": FLAT_SINK_VALUES,
+    "write_csv_tables": WRITE_CSV_TABLES,
+    "write_set_documents": WRITE_SET_DOCUMENTS,
 }
