@@ -33,9 +33,30 @@ m AS (
 SELECT set_code, pool, id, weight, sum(weight) OVER (PARTITION BY set_code, pool) AS total_weight
 FROM m WHERE pool IS NOT NULL"""
 
+_BOOSTER_TYPE = ('"MAP(VARCHAR, STRUCT(boosters STRUCT(contents MAP(VARCHAR, BIGINT), weight BIGINT)[], '
+                 'sheets MAP(VARCHAR, STRUCT(cards MAP(VARCHAR, BIGINT), foil BOOLEAN))))"')
+
+# Booster configurations as rows: cards of each sheet, and the sheet counts of each 0-based layout.
+BOOSTER_SHEET_CARDS = f"""WITH b AS (
+  SELECT set_code, unnest(map_entries(json_transform(booster_json, '{_BOOSTER_TYPE}'))) AS e
+  FROM release_sets WHERE booster_json IS NOT NULL),
+bb AS (SELECT set_code, e.key AS booster, e.value AS v FROM b),
+sh AS (SELECT set_code, booster, unnest(map_entries(v.sheets)) AS s FROM bb),
+cards AS (SELECT set_code, booster, s.key AS sheet, s.value.foil AS is_foil, unnest(map_entries(s.value.cards)) AS c
+          FROM sh),
+lay AS (SELECT set_code, booster, i - 1 AS layout_index, v.boosters[i] AS l
+        FROM bb, LATERAL (SELECT unnest(generate_series(1, coalesce(len(bb.v.boosters), 0))) AS i)),
+lc AS (SELECT set_code, booster, layout_index, coalesce(l.weight, 1) AS layout_weight,
+              unnest(map_entries(l.contents)) AS c FROM lay)
+SELECT 'sheet_card' AS kind, set_code, booster, sheet, c.key AS uuid, CAST(NULL AS BIGINT) AS layout_index,
+       c.value AS weight, CAST(NULL AS BIGINT) AS layout_weight, is_foil FROM cards
+UNION ALL
+SELECT 'layout', set_code, booster, c.key, NULL, layout_index, c.value, layout_weight, CAST(NULL AS BOOLEAN) FROM lc"""
+
 REFERENCE_SQL = {
     "active_sets_as_of": ACTIVE_SETS_AS_OF,
     "set_list": SET_LIST,
     "build_scope": BUILD_SCOPE,
     "booster_pools": BOOSTER_POOLS,
+    "booster_sheet_cards": BOOSTER_SHEET_CARDS,
 }
