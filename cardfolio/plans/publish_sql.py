@@ -87,6 +87,19 @@ SELECT 'rulings', count(*) FROM (SELECT DISTINCT oracle_id, published_at, trim(c
 WRITE_SET_DOCUMENTS = CURRENT + """
 SELECT upper(set_code) AS set_code, count(*) AS n_cards FROM cur GROUP BY 1"""
 
+_PROSE = r"The (supertypes|card types|artifact types) are ([^.]*)\."
+
+# Terms of list sentences: split on ', and ', ', ' or ' and ', parentheticals removed, each word capitalised.
+PROSE_LISTS = f"""WITH m AS (
+  SELECT doc_id, unnest(regexp_extract_all(text, '{_PROSE}', 0)) AS s FROM documents),
+p AS (
+  SELECT doc_id, regexp_extract(s, '{_PROSE}', 1) AS lead,
+         unnest(regexp_split_to_array(regexp_extract(s, '{_PROSE}', 2), ', and |, | and ')) AS t FROM m),
+c AS (SELECT doc_id, lead, trim(regexp_replace(t, '\\([^)]*\\)', '', 'g')) AS term FROM p)
+SELECT DISTINCT doc_id, lead,
+  array_to_string(list_transform(string_split(term, ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS term
+FROM c WHERE term <> ''"""
+
 REFERENCE_SQL = {
     "current_card_feed": CURRENT_CARD_FEED,
     "camel_case_columns": CAMEL_CASE_COLUMNS,
@@ -96,4 +109,5 @@ REFERENCE_SQL = {
     "flat_sink_values": FLAT_SINK_VALUES,
     "write_csv_tables": WRITE_CSV_TABLES,
     "write_set_documents": WRITE_SET_DOCUMENTS,
+    "prose_lists": PROSE_LISTS,
 }
