@@ -42,11 +42,25 @@ def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def best_quote_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per quote key, the quote with the greatest ``received_at`` (ties: greater price)."""
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def best_quote_updates(stream: DataFrame, retention_days: int | None = None) -> DataFrame:
+    """Streaming aggregate: per quote key, the quote with the greatest ``received_at`` (ties: greater price).
+
+    With ``retention_days`` a watermark on the quote date lets Spark drop the
+    state of quote dates that are that many days older than the newest date
+    seen; quotes arriving later than that are then ignored.  The default keeps
+    every key, so nothing is dropped for lateness.
+    """
     valid = typed_quotes(stream).filter(F.col("price").isNotNull())
+    if retention_days is not None:
+        valid = valid.withColumn("quote_day", F.col("quote_date").cast("timestamp")) \
+            .withWatermark("quote_day", f"{int(retention_days)} days")
     best = F.max_by(F.struct("price", "currency", "received_at"), F.struct("received_at", "price"))
-    return valid.groupBy(*QUOTE_KEY).agg(best.alias("_v")).select(*QUOTE_KEY, "_v.price", "_v.currency", "_v.received_at")
+    keys = [*QUOTE_KEY, "quote_day"] if retention_days is not None else QUOTE_KEY
+    return valid.groupBy(*keys).agg(best.alias("_v")).select(*QUOTE_KEY, "_v.price", "_v.currency", "_v.received_at")
 
 
 def _writer(table: str):
@@ -58,13 +72,18 @@ def _writer(table: str):
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True,
                  max_files_per_trigger: int | None = None, processing_time: str | None = None,
-                 file_pattern: str | None = None) -> StreamingQuery:
+                 file_pattern: str | None = None, retention_days: int | None = None) -> StreamingQuery:
     """Start the ingest from ``source`` into ``table``; progress and state live in ``checkpoint``.
 
     ``available_now`` processes what has landed and stops; otherwise the query
-    keeps running with the given ``processing_time`` trigger.
+    keeps running with the given ``processing_time`` trigger.  The state
+    (one best quote per key) is kept in the RocksDB state store, on local disk
+    with its changes checkpointed, unless the session already names a store;
+    a new query takes the store named at its first start.
     """
-    updates = best_quote_updates(quote_stream(spark, source, max_files_per_trigger, file_pattern))
+    if not spark.conf.get(STATE_STORE_PROVIDER, None):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+    updates = best_quote_updates(quote_stream(spark, source, max_files_per_trigger, file_pattern), retention_days)
     w = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_writer(table)))
     if available_now:

@@ -50,3 +50,15 @@ def test_stream_equals_batch_after_restart(spark, tmp_path):
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
     prices = {(r.source_id, r.finish): r.price for r in got.collect()}
     assert prices == {("1", "normal"): 1100.5, ("3", "foil"): 2.0, ("p1", "normal"): 2.5}
+
+
+def test_stream_uses_rocksdb_state_and_optional_retention(spark, tmp_path):
+    src = tmp_path / "landed"
+    rows = [quote("1", 1, 1, "1.00"), quote("1", 1, 3, "2.00"), quote("2", 20, 21, "5.00")]
+    spark.createDataFrame(rows, SCHEMAS["price_feed"]).coalesce(1).write.parquet(str(src))
+    table = str(tmp_path / "table")
+    Q.start_ingest(spark, str(src), table, str(tmp_path / "cp"), file_pattern="*.parquet",
+                   retention_days=30).awaitTermination()
+    assert spark.conf.get(Q.STATE_STORE_PROVIDER) == Q.ROCKSDB_PROVIDER
+    got = {r.source_id: r.price for r in Q.current_quotes(spark, table).collect()}
+    assert got == {"1": 2.0, "2": 5.0}
