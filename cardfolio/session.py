@@ -1,7 +1,8 @@
 """Spark session helpers.
 
 ``build_session`` gives a session configured the way the jobs expect: UTC
-time zone, adaptive query execution with skew-join splitting, and no web UI.
+time zone, adaptive query execution with skew-join splitting, and no web UI;
+``scale_conf`` sizes shuffle and scan partitions for the input at hand.
 ``checkpoint_dir`` reads the shared checkpoint folder from the session, so
 that lineage can be cut with ``DataFrame.checkpoint`` on storage every executor
 sees.
@@ -21,6 +22,26 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of landed data.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (at least 200, at most ``max_partitions``; 100 TB gives the maximum) and
+    adaptive execution merges them towards ``partition_bytes`` when the data
+    after filters and projections is smaller.  Scans split files at the same
+    size, and a shuffle partition four times that size counts as skewed and is
+    split in joins.
+    """
+    n = max(200, min(max_partitions, -(-int(input_bytes) // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cardfolio", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the catalog defaults, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)

@@ -323,3 +323,13 @@ def test_cut_lineage_writes_under_the_shared_checkpoint_folder(spark):
     assert all(f.replace("file://", "").replace("file:", "").startswith(root) for f in cut.inputFiles())
     empty = cut_lineage(df.filter("i > 5"))
     assert empty.count() == 0 and empty.schema == df.schema
+
+
+def test_scale_conf():
+    from cardfolio.session import scale_conf
+
+    small = scale_conf(10 << 20)
+    big = scale_conf(100 * 10**12)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(1 << 40)["spark.sql.shuffle.partitions"] == "4096"
