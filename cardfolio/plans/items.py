@@ -266,9 +266,9 @@ def default_language_ids(spark: SparkSession, base: str) -> DataFrame:
     return default_language_rows(spark, base).select("id", "lang")
 
 
-def printings_per_entity(spark: SparkSession, base: str) -> DataFrame:
-    """Sorted distinct releases per canonical entity."""
-    cur = current(spark, base)
+def printings_per_entity(spark: SparkSession, base: str, cur: DataFrame | None = None) -> DataFrame:
+    """Sorted distinct releases per canonical entity (``cur``: current rows already computed, if any)."""
+    cur = current(spark, base) if cur is None else cur
     oid = F.coalesce(F.col("oracle_id"), F.get(F.col("card_faces"), 0)["oracle_id"])
     return (cur.select(oid.alias("oracle_id"), F.upper("set_code").alias("s")).filter(F.col("oracle_id").isNotNull())
             .groupBy("oracle_id").agg(F.array_sort(F.collect_set("s")).alias("printings")))
@@ -311,9 +311,13 @@ def value_enumerations(spark: SparkSession, base: str) -> DataFrame:
     return values.distinct().select(F.lit("cards").alias("category"), "field", "value")
 
 
-def canonical_entities(spark: SparkSession, base: str) -> DataFrame:
-    """One record per canonical entity: preferred row's name and per-format first non-null status."""
-    cur = with_release(spark, base, current(spark, base), ["set_type"]).filter(F.col("oracle_id").isNotNull())
+def canonical_entities(spark: SparkSession, base: str, cur: DataFrame | None = None) -> DataFrame:
+    """One record per canonical entity: preferred row's name and per-format first non-null status.
+
+    ``cur`` is the current item table when the caller has already computed it.
+    """
+    cur = current(spark, base) if cur is None else cur
+    cur = with_release(spark, base, cur, ["set_type"]).filter(F.col("oracle_id").isNotNull())
     pref = F.struct(
         F.coalesce(F.col("rel_set_type") == "funny", F.lit(False)).alias("a"),
         F.coalesce(F.col("border_color") == "gold", F.lit(False)).alias("b"),
