@@ -17,7 +17,7 @@ from cardfolio.functions import expressions as X
 from cardfolio.operators import items as I
 from cardfolio.operators import ordering as O
 from cardfolio.plans import items as P
-from cardfolio.session import work_dir
+from cardfolio.session import cut_lineage, work_dir
 from cardfolio.sources.tables import SCHEMAS, Tables
 
 KEY = ["uuid", "price_date", "source", "provider", "price_type", "finish"]
@@ -169,7 +169,9 @@ def todays_prices(spark: SparkSession, base: str, work: str | None = None) -> Da
     """All vendors mapped to the eight-column layout and unioned; quotes are parsed once into ``work``."""
     t = Tables(spark, base)
     quotes = write_quotes(parse_quotes(t.price_feed, keep=("quantity",)), f"{work or work_dir(spark, 'quotes')}/quotes")
-    return map_all_vendors(quotes, P.current(spark, base))
+    # The three vendor mappings read the same narrow item columns: stored once instead of recomputed per vendor.
+    items = cut_lineage(P.current(spark, base).select("id", "market_product_id", "eu_market_id", "finishes"))
+    return map_all_vendors(quotes, items)
 
 
 def clean_archive(archive: DataFrame) -> DataFrame:
