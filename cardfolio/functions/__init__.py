@@ -6,6 +6,7 @@ from cardfolio.functions.expressions import (
     digits_value,
     fold_ascii,
     natural_number_key,
+    repair_repeated_name,
     parse_money,
     part_side,
     sort_by_rank,

@@ -164,3 +164,8 @@ def parse_money(text: Column | str) -> Column:
     """A price text as a double: surrounding blanks, ``$`` and ``,`` removed; null when empty or not a number."""
     cleaned = F.nullif(F.regexp_replace(F.trim(_col(text)), r"[$,]", ""), F.lit(""))
     return cleaned.try_cast("decimal(38,10)").cast("double")
+
+
+def repair_repeated_name(name: Column | str) -> Column:
+    """``A // B // A`` (a third part repeating the first) becomes ``A // B // A // B``; other names are unchanged."""
+    return F.regexp_replace(_col(name), r"^(.+) // (.+) // \1$", "$1 // $2 // $1 // $2")

@@ -333,3 +333,9 @@ def test_scale_conf():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert big["spark.sql.shuffle.partitions"] == "100000"
     assert scale_conf(1 << 40)["spark.sql.shuffle.partitions"] == "4096"
+
+
+def test_repair_repeated_name(spark):
+    df = spark.createDataFrame([("Ant // Bee // Ant",), ("Ant // Bee",), ("Ant // Bee // Cat",), (None,)], "n string")
+    got = [r.r for r in df.select(X.repair_repeated_name("n").alias("r")).collect()]
+    assert got == ["Ant // Bee // Ant // Bee", "Ant // Bee", "Ant // Bee // Cat", None]
