@@ -149,6 +149,7 @@ def title_words(c: Column | str) -> Column:
 
 
 def empty_string_array() -> Column:
+    """An empty ``array<string>`` literal (a typed default for list columns)."""
     return F.array().cast("array<string>")
 
 

@@ -50,6 +50,7 @@ def explode_parts(df: DataFrame, parts_col: str = "card_faces") -> DataFrame:
 
 
 def side_or_a(side: Column | str = "side") -> Column:
+    """The part side, reading a null side (single-part items) as ``a``."""
     c = F.col(side) if isinstance(side, str) else side
     return F.coalesce(c, F.lit(rules.SIDE_LETTERS[0]))
 

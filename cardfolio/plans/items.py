@@ -18,10 +18,12 @@ from cardfolio.sources.tables import Tables
 
 
 def current(spark: SparkSession, base: str) -> DataFrame:
+    """Current rows of the item feed: the latest version of each printing id."""
     return I.current_items(Tables(spark, base).card_feed)
 
 
 def parts(spark: SparkSession, base: str) -> DataFrame:
+    """One row per part of every current item."""
     return I.explode_parts(current(spark, base))
 
 
@@ -195,6 +197,7 @@ def releases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def with_release(spark: SparkSession, base: str, df: DataFrame, cols: list[str]) -> DataFrame:
+    """``df`` with the named release columns (prefixed ``rel_``), looked up by upper-cased release code."""
     rel = releases(spark, base).select("_code", *[F.col(c).alias("rel_" + c) for c in cols])
     return df.join(rel, F.upper(df["set_code"]) == rel["_code"], "left").drop("_code")
 
@@ -263,6 +266,7 @@ def default_language_rows(spark: SparkSession, base: str, cur: DataFrame | None
 
 
 def default_language_ids(spark: SparkSession, base: str) -> DataFrame:
+    """(id, lang) of the default-language rows."""
     return default_language_rows(spark, base).select("id", "lang")
 
 

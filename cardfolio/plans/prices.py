@@ -50,6 +50,7 @@ def latest_quotes(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def parse_quotes(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed landed quotes reduced to the latest receipt per quote key."""
     return latest_quotes(typed_quotes(feed), keep)
 
 
@@ -81,6 +82,7 @@ def parse_vendor_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def to_history(df: DataFrame, source: str = "paper") -> DataFrame:
+    """Typed quotes with a ``uuid`` in the eight-column history layout."""
     return df.select(
         "uuid", F.date_format("quote_date", "yyyy-MM-dd").alias("price_date"), F.lit(source).alias("source"),
         "provider", F.col("price_kind").alias("price_type"), "finish", "price", "currency")
@@ -127,6 +129,7 @@ def cents_and_trend(quotes: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def cents_and_trend_unpivot(spark: SparkSession, base: str) -> DataFrame:
+    """Integer-cents and euro-trend vendor prices mapped to built uuids."""
     t = Tables(spark, base)
     return cents_and_trend(parse_quotes(t.price_feed), P.current(spark, base))
 
@@ -142,6 +145,7 @@ def listing(quotes_with_qty: DataFrame, items: DataFrame, provider: str = "cardv
 
 
 def listing_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Listing-vendor retail and buylist prices of known printings, with price and quantity above 0."""
     t = Tables(spark, base)
     return listing(parse_quotes(t.price_feed, keep=("quantity",)), P.current(spark, base))
 
@@ -229,6 +233,7 @@ def read_history(spark: SparkSession, path: str, since: str | None = None) -> Da
 
 
 def cutoff_date(as_of: str, days: int = 90) -> str:
+    """The first day kept by a window of ``days`` days ending on ``as_of`` (ISO dates)."""
     return (dt.date.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat()
 
 
@@ -300,6 +305,7 @@ def nest_prices(rows: DataFrame) -> DataFrame:
 
 
 def nested_price_document(spark: SparkSession, base: str) -> DataFrame:
+    """Nested price document per uuid over the 90-day window of the archive."""
     return nest_prices(window_rows(Tables(spark, base).price_archive))
 
 
@@ -323,6 +329,7 @@ def flatten_prices(docs: DataFrame) -> DataFrame:
 
 
 def flatten_price_document(spark: SparkSession, base: str) -> DataFrame:
+    """The nested price documents flattened back to eight-column rows."""
     return flatten_prices(nested_price_document(spark, base))
 
 

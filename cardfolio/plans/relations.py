@@ -39,6 +39,7 @@ def collector_order(spark: SparkSession, base: str) -> DataFrame:
 
 
 def variation_order_key(number: str = "collector_number") -> list:
+    """Sort key of variations: the number after the last dash, else the first digit run, else 999999; then the text."""
     n = F.col(number)
     after_dash = F.nullif(F.regexp_extract(n, r"^.*-([0-9]+)", 1), F.lit("")).try_cast("bigint")
     first_run = F.nullif(F.regexp_extract(n, r"([0-9]+)", 1), F.lit("")).try_cast("bigint")

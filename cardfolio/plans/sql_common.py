@@ -45,4 +45,5 @@ stable AS (
 
 
 def printing_uuid(id_expr: str) -> str:
+    """DuckDB expression for the built uuid of a printing id: UUIDv5 of the id + ``a``."""
     return uuid5(f"{id_expr} || 'a'")

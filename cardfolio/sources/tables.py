@@ -79,6 +79,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of landed table ``name`` in folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
