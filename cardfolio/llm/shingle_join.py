@@ -1,8 +1,8 @@
 """Similarity join of documents on their word shingles, with groups of linked documents.
 
 Two documents link when the shingles they share are at least a given percentage of all that they have.  Only shingles
-that stand in two documents or more can be shared, and each document keeps these, ordered by the number of documents that
-hold them, rarest first.  Documents that link must then meet early in that order:
+that stand in two documents or more can be shared, and each document keeps these, ordered by the number of documents
+that hold them, rarest first.  Documents that link must then meet early in that order:
 
 * Small sets (light) meet in a pair of shingles: each lists all pairs from the beginning of its order.
 * Large sets (heavy) would have too many pairs and meet in a single shingle, whose list of documents is scanned.
