@@ -20,7 +20,7 @@ from cardfolio.llm.common import documents, starts, text_blocks, texts_of
 from cardfolio.sources.tables import read_table
 
 #: The field is fitted on at most this many labelled documents, drawn by a hash of their ids, of at most so many lines.
-SAMPLE_DOCUMENTS = 6_000
+SAMPLE_DOCUMENTS = 2_000
 SAMPLE_LINES = 200
 THRESHOLD = 0.3
 FEATURES = ("upper", "odd", "stops", "digits", "word_length", "repeats", "distinct", "seen", "size")
