@@ -17,8 +17,12 @@ from cardfolio.sources.tables import SCHEMAS, table_path
 
 #: Characters that don't count when texts are compared.
 BLANKS = " \t\n\x0b\x0c\r"
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk, and an executor holds the files of a partition only while it works on it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def bare(text: Column) -> Column:
@@ -47,13 +51,15 @@ def update_text_state(spark: SparkSession, source: str, state: str) -> None:
     def store(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state}/texts/batch={batch}")
 
-    before = spark.conf.get(STORE, None)
-    spark.conf.set(STORE, ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
     try:
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, value)
         (texts.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
          .option("checkpointLocation", f"{state}/progress").start().awaitTermination())
     finally:
-        spark.conf.set(STORE, before) if before else spark.conf.unset(STORE)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
 
 
 def read_text_state(spark: SparkSession, state: str) -> DataFrame:
