@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.sources.tables import read_table
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
