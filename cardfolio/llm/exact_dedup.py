@@ -82,15 +82,17 @@ def compare_in_full(docs: DataFrame) -> None:
         raise ValueError(f"Different texts have the digest {mixed[0].digest}")
 
 
-def mark_copies(docs: DataFrame, texts: DataFrame) -> DataFrame:
+def mark_copies(docs: DataFrame, texts: DataFrame, prefix: str = "") -> DataFrame:
     """Every row with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, from the state of distinct texts.
 
-    Other columns stay, but for those of these names, which are replaced.
+    ``prefix`` goes before these names.  Other columns stay, but for those of the same names, which are replaced.
     """
-    added = ("keep_id", "group_size", "kept", "text_sha256")
-    rows = docs.drop(*added).withColumn("text_sha256", digest(F.col("text")))
-    state = texts.select(F.col("digest").alias("text_sha256"), "keep_id", "group_size")
-    return rows.join(state, "text_sha256").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    keep_id, group_size, kept, text_sha256 = names = [f"{prefix}{x}" for x in (
+        "keep_id", "group_size", "kept", "text_sha256")]
+    rows = docs.drop(*names).withColumn(text_sha256, digest(F.col("text")))
+    state = texts.select(F.col("digest").alias(text_sha256), F.col("keep_id").alias(keep_id),
+                         F.col("group_size").alias(group_size))
+    return rows.join(state, text_sha256).withColumn(kept, F.col("doc_id").eqNullSafe(F.col(keep_id)))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -152,16 +152,16 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUM
     return fit_field(rows["text"].combine_chunks(), rows["label"].to_numpy())
 
 
-def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
-    """Add ``score`` to all rows of ``docs``, which has ``doc_id`` and ``text``; a column of that name is replaced."""
-    docs = docs.drop("score")
-    names = [*docs.columns, "score"]
+def score_documents(docs: DataFrame, field: LineField, out: str = "score") -> DataFrame:
+    """Add column ``out``, the quality of ``text``, to all rows of ``docs``; a column of that name is replaced."""
+    docs = docs.drop(out)
+    names = [*docs.columns, out]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(field.quality(batch.column("text")))], names)
 
-    return docs.mapInArrow(score, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumn(out, F.lit(0.0)).schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from cardfolio.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line classifier, fitted on the labels table, takes for bad."""
     field = line_quality.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return line_quality.score_documents(docs, field).filter(f"score >= {line_quality.THRESHOLD}").select(docs.columns)
+    scored = line_quality.score_documents(docs, field, "_line_quality")
+    return scored.filter(f"_line_quality >= {line_quality.THRESHOLD}").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     docs.select("doc_id", "text").write.parquet(landed)
     exact_dedup.update_text_state(spark, landed, state)
     exact_dedup.compare_in_full(docs)
-    return exact_dedup.mark_copies(docs, exact_dedup.read_text_state(spark, state)).filter("kept").select(docs.columns)
+    marked = exact_dedup.mark_copies(docs, exact_dedup.read_text_state(spark, state), "_copy_")
+    return marked.filter("_copy_kept").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
