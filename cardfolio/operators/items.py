@@ -9,6 +9,7 @@ legacy-id lookup (an equi-join on the printing id and side).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -178,22 +179,20 @@ def legacy_style_id(parts: DataFrame) -> DataFrame:
 
 def split_type_line(type_line: Column, supertypes: Sequence[str] = rules.SUPERTYPES,
                     phrases: Sequence[str] = rules.MULTI_WORD_SUBTYPES) -> tuple[Column, Column, Column]:
-    """(supertypes, types, subtypes) of a type line split on its first `` — ``; null reads as ``Card``."""
-    tl = F.coalesce(type_line, F.lit("Card"))
-    halves = F.split(tl, " — ", 2)
-    left = F.get(halves, 0)
-    right = F.get(halves, 1)
-    words = F.split(left, " ")
-    supers = F.filter(words, lambda w: w.isin(*supertypes))
-    types = F.filter(words, lambda w: ~w.isin(*supertypes))
-    protected = F.trim(right)
-    for p in phrases:
-        protected = F.replace(protected, F.lit(p), F.lit(p.replace(" ", "\u0000")))
-    sub_words = F.transform(F.split(protected, " "), lambda w: F.replace(w, F.lit("\u0000"), F.lit(" ")))
-    subtypes = (F.when(right.isNull(), X.empty_string_array())
-                .when(left.startswith("Plane"), F.array(F.trim(right)))
-                .otherwise(sub_words))
-    return supers, types, subtypes
+    """(supertypes, types, subtypes) of a type line; a null one reads as ``Card``.
+
+    Words before the first long dash are supertypes if listed, else types.  After it each listed phrase or single word
+    is a subtype; the text after a ``Plane`` is one subtype as a whole.
+    """
+    dash = " — "
+    line = F.concat(F.coalesce(type_line, F.lit("Card")), F.lit(dash))
+    kinds, rest = F.split_part(line, F.lit(dash), F.lit(1)), F.trim(F.regexp_extract(line, f"(?s){dash}(.*){dash}$", 1))
+    subtype = "|".join([*(f"{re.escape(p)}(?= |$)" for p in phrases), "[^ ]+"])
+    listed = F.array(*map(F.lit, supertypes))
+    found = F.regexp_extract_all(rest, F.lit(subtype), F.lit(0))
+    return (F.filter(F.split(kinds, " "), lambda word: F.array_contains(listed, word)),
+            F.filter(F.split(kinds, " "), lambda word: ~F.array_contains(listed, word)),
+            F.when(kinds.startswith("Plane") & (rest != ""), F.array(rest)).otherwise(found))
 
 
 def is_token_item(layout: Column, type_line: Column) -> Column:

@@ -332,7 +332,7 @@ def canonical_entities(spark: SparkSession, base: str, cur: DataFrame | None = N
     cur = cur.withColumn("_pref", pref)
     aggs = [F.min_by("name", "_pref").alias("name")]
     for fmt in rules.CANONICAL_FORMATS:
-        v = F.col("legalities")[fmt]
+        v = F.nullif(F.col("legalities")[fmt], F.lit("not_legal"))
         aggs.append(X.capitalize_first(F.min_by(v, F.when(v.isNotNull(), F.col("_pref")))).alias(fmt))
     aggs.append(F.count_distinct(F.upper("set_code")).alias("n_printings"))
     return cur.groupBy("oracle_id").agg(*aggs)

@@ -264,8 +264,8 @@ r AS (
 )
 SELECT oracle_id, max(name) FILTER (WHERE pr = 1) AS name,
 """ + ",\n".join(
-    f"  upper(substr(arg_min(legalities.{f}, pr) FILTER (WHERE legalities.{f} IS NOT NULL), 1, 1)) || "
-    f"lower(substr(arg_min(legalities.{f}, pr) FILTER (WHERE legalities.{f} IS NOT NULL), 2)) AS {f}"
+    f"  upper(substr(arg_min(legalities.{f}, pr) FILTER (WHERE legalities.{f} <> 'not_legal'), 1, 1)) || "
+    f"lower(substr(arg_min(legalities.{f}, pr) FILTER (WHERE legalities.{f} <> 'not_legal'), 2)) AS {f}"
     for f in ("standard", "modern", "legacy", "vintage", "commander", "pauper")) + """,
   count(DISTINCT upper(set_code)) AS n_printings
 FROM r GROUP BY oracle_id"""

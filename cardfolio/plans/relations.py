@@ -176,7 +176,7 @@ def duel_deck_sides(spark: SparkSession, base: str) -> DataFrame:
                                      & ~F.col("_token")).cast("bigint")).drop("_ps", "_prank", "_prev_basic")
     seg = O.running_sum_within_groups(starts, ["_s"], ["_rank"], "_start", "_seg")
     letter = F.when(F.col("_token"), F.lit(None).cast("string")).otherwise(
-        F.when(F.col("_seg") < 26, F.expr("char(97 + _seg)")))
+        F.expr("concat(if(_seg < 26, '', char(96 + _seg div 26)), char(97 + _seg % 26))"))  # z, then aa
     return seg.select(F.col("_s").alias("set_code"), "id", "collector_number", letter.alias("duel_deck"))
 
 
@@ -228,7 +228,7 @@ def label_composites(df: DataFrame, triplets: DataFrame) -> DataFrame:
         F.struct(F.col("result").alias("_n"), F.lit("b").alias("_side"), F.lit(None).cast("string").alias("_result")),
     )).alias("r")).select("r.*").dropDuplicates(["_n"])
     j = df.join(roles, df["name"] == roles["_n"], "left")
-    is_meld = (F.col("layout") == "meld") & F.col("_side").isNotNull()
+    is_meld = F.col("_side").isNotNull()
     return j.withColumns({
         "face_name": F.when(is_meld, F.col("name")),
         "side": F.when(is_meld, F.col("_side")).otherwise(F.col("side")),
@@ -237,75 +237,65 @@ def label_composites(df: DataFrame, triplets: DataFrame) -> DataFrame:
     }).drop("_n", "_side", "_result")
 
 
-def meld_triplets_from_faces(cur: DataFrame) -> DataFrame:
-    """Composite triplets read from composite items' own part lists: the first two parts combine
-    into the third, or for two-part names ``A // B`` the two halves combine into the full name."""
-    meld = cur.filter((F.col("layout") == "meld") & F.col("name").contains(" // "))
-    halves = F.split(F.col("name"), " // ")
-    return meld.select(F.get(halves, 0).alias("part_a"), F.get(halves, 1).alias("part_b"),
-                       F.col("name").alias("result")).distinct()
+def composite_triplets(cur: DataFrame) -> DataFrame:
+    """(part_a, part_b, result) names, from items that name their result among their related parts."""
+    results = F.filter("all_parts", lambda p: p["component"] == "meld_result")
+    links = cur.select(F.col("name").alias("part"), F.explode(results).alias("r")).select("part", "r.name")
+    parts = F.sort_array(F.collect_set("part"))  # two to a result
+    return (links.filter("part <> name").groupBy(F.col("name").alias("result")).agg(parts.alias("parts"))
+            .select(F.get("parts", F.lit(0)).alias("part_a"), F.get("parts", F.lit(1)).alias("part_b"), "result"))
 
 
 def meld_labels(spark: SparkSession, base: str) -> DataFrame:
-    """Composite items labelled with side and combined name."""
+    """Composite items, parts and results, labelled with side and combined name."""
     cur = P.current(spark, base)
-    meld = cur.filter(F.col("layout") == "meld").withColumn("side", F.lit(None).cast("string"))
-    halves = meld.select("id", "layout", "set_code", "side",
-                         F.explode(F.split(F.col("name"), " // ")).alias("name"))
-    labeled = label_composites(halves, meld_triplets_from_faces(cur))
-    return labeled.select("id", "set_code", "name", "face_name", "side")
+    items = cur.select("id", "set_code", "name", F.lit(None).cast("string").alias("side"))
+    labeled = label_composites(items, composite_triplets(cur))
+    return labeled.filter("side is not null").select("id", "set_code", "name", "face_name", "side")
 
 
-def signature_attribution(spark: SparkSession, base: str) -> DataFrame:
-    """Signatures by (release, number prefix): gold-bordered memorabilia take the artist of the
-    prefix group (except number ``0b``); a signed item gets finish ``signed`` appended."""
-    cur = P.with_release(spark, base, P.current(spark, base), ["set_type"]).withColumn("_s", F.upper("set_code"))
-    prefix = F.regexp_extract("collector_number", r"^([^0-9]*)", 1)
-    cur = cur.withColumn("_prefix", prefix)
-    lookup = (cur.filter(F.col("artist").isNotNull())
-              .groupBy("_s", "_prefix").agg(F.min("artist").alias("_sig")))
-    j = cur.join(lookup, ["_s", "_prefix"], "left")
-    art_series = F.coalesce(F.col("layout") == "art_series", F.lit(False))
-    memorabilia_gold = F.coalesce((F.col("rel_set_type") == "memorabilia") & (F.col("border_color") == "gold"), F.lit(False))
-    signature = (F.when(art_series, F.col("artist"))
-                 .when(memorabilia_gold & (F.col("collector_number") != "0b"), F.col("_sig")))
-    finishes = F.when(signature.isNotNull() & ~F.coalesce(F.array_contains("finishes", "signed"), F.lit(False)),
-                      F.array_append(F.coalesce(F.col("finishes"), X.empty_string_array()), F.lit("signed"))).otherwise(F.col("finishes"))
-    return j.select("id", F.col("_s").alias("set_code"), signature.alias("signature"), finishes.alias("finishes"))
+def signature_attribution(spark: SparkSession, base: str, signatures: DataFrame | None = None) -> DataFrame:
+    """Who signed an item; a signed item gets the finish ``signed`` appended.
+
+    Art series carry their artist's signature.  Gold-bordered memorabilia, but for number ``0b``, take it from
+    ``signatures`` (``set_code``, number ``prefix``, ``signature``); without that table nothing is known of theirs.
+    """
+    if signatures is None:
+        signatures = spark.createDataFrame([], "set_code string, prefix string, signature string")
+    cur = P.with_release(spark, base, P.current(spark, base), ["set_type"]).withColumn("set_code", F.upper("set_code"))
+    cur = cur.withColumn("prefix", F.regexp_extract("collector_number", "^([^0-9]*)", 1))
+    signed = cur.join(signatures.dropDuplicates(["set_code", "prefix"]), ["set_code", "prefix"], "left")
+    by_table = F.expr("rel_set_type = 'memorabilia' and border_color = 'gold' "
+                      "and substring(collector_number, length(prefix) + 1) <> '0b'")
+    name = F.when(F.col("layout") == "art_series", F.col("artist")).when(by_table, F.col("signature"))
+    finishes = F.coalesce("finishes", X.empty_string_array())
+    return signed.select("id", "set_code", name.alias("signature"), F.when(
+        name.isNotNull(), F.array_union(finishes, F.array(F.lit("signed")))).otherwise(F.col("finishes")).alias("finishes"))
+
+
+def eligibility(parts: DataFrame, conditions: dict[str, str], out: str) -> DataFrame:
+    """Add a record of named conditions, each a SQL expression; the record is null unless one of them holds.
+
+    A condition may use columns and the names of conditions before it; where it is null it doesn't hold.
+    """
+    judged = parts
+    for name, condition in conditions.items():
+        judged = judged.withColumn(name, F.coalesce(F.expr(condition), F.lit(False)))
+    record = F.struct(*sorted(conditions))
+    return judged.withColumn(out, F.when(F.greatest(F.lit(False), *conditions), record)).drop(*conditions)
 
 
 def leadership_skills(spark: SparkSession, base: str, as_of: str = "2026-11-15") -> DataFrame:
-    """Five dependent eligibility flags for leader-style formats; the record is null unless one is true.
-
-    Commander: legendary creature (or a vehicle or spacecraft with power and
-    toughness) on its front part, or text saying it can be your commander.
-    Oathbreaker: a planeswalker.  Pauper commander: an uncommon creature (or
-    vehicle) front part.  Pre-modern commander: commander-eligible and legal in
-    that format.  Brawl: commander or oathbreaker in a release active on
-    ``as_of``.
-    """
+    """Which leader-style formats each item may lead, by :data:`cardfolio.rules.LEADER_CONDITIONS`."""
     from cardfolio.plans import releases as R
 
-    cur = P.current(spark, base)
-    active = R.active_sets(spark, base, as_of).select(F.col("set_code").alias("_active"))
-    p = I.resolve_part_fields(I.explode_parts(cur))
-    p = p.join(active, F.upper(p["set_code"]) == active["_active"], "left")
-    tl = F.coalesce(F.col("type_line"), F.lit(""))
-    text = F.coalesce(F.col("oracle_text"), F.lit(""))
-    legendary = tl.contains("Legendary")
-    creature = tl.contains("Creature")
-    vehicle = tl.rlike("Vehicle|Spacecraft") & F.col("power").isNotNull() & F.col("toughness").isNotNull()
-    front = F.coalesce(F.col("side"), F.lit("a")) == "a"
-    commander = (legendary & (creature | vehicle) & front) | text.contains("can be your commander")
-    oathbreaker = tl.contains("Planeswalker")
-    pauper_commander = F.coalesce(F.col("rarity") == "uncommon", F.lit(False)) & (creature | vehicle) & front
-    predh = commander & F.lit(False)
-    if "predh" in [f.name for f in cur.schema["legalities"].dataType.fields]:
-        predh = commander & F.coalesce(F.lower(F.col("legalities")["predh"]) == "legal", F.lit(False))
-    brawl = F.col("_active").isNotNull() & (commander | oathbreaker)
-    rec = F.struct(brawl.alias("brawl"), commander.alias("commander"), oathbreaker.alias("oathbreaker"),
-                   pauper_commander.alias("pauper_commander"), predh.alias("predh"))
-    return p.select("id", "face_id", F.when(brawl | commander | oathbreaker | pauper_commander | predh, rec).alias("leadership_skills"))
+    parts = I.resolve_part_fields(I.explode_parts(P.current(spark, base)))
+    active = R.active_sets(spark, base, as_of).select(F.col("set_code").alias("release"),
+                                                      F.lit(True).alias("is_active"))
+    known = parts.withColumn("release", F.upper("set_code")).join(active, "release", "left")
+    statuses = F.from_json(F.to_json("legalities"), "map<string,string>")  # formats that the feed doesn't have are null
+    judged = eligibility(known.withColumn("statuses", statuses), rules.LEADER_CONDITIONS, "leadership_skills")
+    return judged.select("id", "face_id", "leadership_skills")
 
 
 def link_nearby(df: DataFrame, target_col: str, keys: Sequence[str] = ("set_code", "lang"), name_col: str = "name",

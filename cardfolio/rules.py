@@ -100,3 +100,15 @@ PROSE_LIST_LEADS = ("supertypes", "card types", "artifact types")
 # Base URL of short purchase links and of the euro market's product pages.
 LINK_BASE_URL = "https://links.example/links/"
 EU_MARKET_PRODUCT_URL = "https://market.example/product/"
+
+# Formats in which an item can be the leader, as SQL conditions on a part; later ones may use earlier ones.
+LEADER_CONDITIONS = {
+    "oathbreaker": "type_line like '%Planeswalker%'",
+    "commander": "oracle_text like '%can be your commander%' or (coalesce(side, 'a') = 'a' "
+                 "and type_line like '%Legendary%' and (type_line like '%Creature%' "
+                 "or (type_line rlike 'Vehicle|Spacecraft' and power is not null)))",
+    "pauper_commander": "rarity = 'uncommon' and coalesce(side, 'a') = 'a' "
+                        "and type_line rlike 'Creature|Vehicle|Spacecraft'",
+    "predh": "commander and lower(statuses['predh']) = 'legal'",
+    "brawl": "is_active and (commander or oathbreaker)",
+}

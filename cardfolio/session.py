@@ -22,17 +22,17 @@ DEFAULT_CONF = {
 }
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of landed data.
 
     Shuffles start with about one partition per ``partition_bytes`` of input
-    (at least 200, at most ``max_partitions``; 100 TB gives the maximum) and
+    (at least 200) and
     adaptive execution merges them towards ``partition_bytes`` when the data
     after filters and projections is smaller.  Scans split files at the same
     size, and a shuffle partition four times that size counts as skewed and is
     split in joins.
     """
-    n = max(200, min(max_partitions, -(-int(input_bytes) // partition_bytes)))
+    n = max(200, -(-int(input_bytes) // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(n),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),

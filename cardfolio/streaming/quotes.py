@@ -116,7 +116,8 @@ def price_feed_streaming(spark: SparkSession, base: str) -> DataFrame:
     it processes nothing and the table is unchanged.
     """
     root = work_dir(spark, "quote-stream")
-    pattern = table_path("", "price_feed").lstrip("/")
+    folder, name = table_path(base, "price_feed").rsplit("/", 1)
+    source = f"{folder}/{{{name}}}"  # this pattern matches one file as well as a folder of part files
     for _ in range(2):
-        start_ingest(spark, base, f"{root}/table", f"{root}/checkpoint", file_pattern=pattern).awaitTermination()
+        start_ingest(spark, source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return current_quotes(spark, f"{root}/table")

@@ -331,7 +331,7 @@ def test_scale_conf():
     small = scale_conf(10 << 20)
     big = scale_conf(100 * 10**12)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "372530"
     assert scale_conf(1 << 40)["spark.sql.shuffle.partitions"] == "4096"
 
 
