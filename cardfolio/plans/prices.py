@@ -362,16 +362,10 @@ def price_history_build(spark: SparkSession, base: str, as_of: str = "2026-12-31
 
 
 def listing_ids_by_finish(spark: SparkSession, base: str) -> DataFrame:
-    """One row per printing with the highest vendor SKU id of each finish class (etched beats foil).
-
-    SKUs come from the vendor product each printing points to: printing code 1
-    is nonfoil, 2 foil, and any SKU of a product whose name says Etched is etched.
-    """
-    t = Tables(spark, base)
-    items = P.current(spark, base).select("id", "market_product_id")
-    skus = t.vendor_catalog.select("product_id", F.col("name").contains("Etched").alias("_etched"), F.inline("skus"))
-    j = items.join(skus, items["market_product_id"] == skus["product_id"])
-    cls = F.when(F.col("_etched"), F.lit("etched")).when(F.col("printing_id") == 2, F.lit("foil")) \
-        .when(F.col("printing_id") == 1, F.lit("nonfoil"))
-    j = j.withColumn("_cls", cls)
-    return j.groupBy("id").agg(*[F.max(F.when(F.col("_cls") == c, F.col("sku_id"))).alias(c) for c in ("nonfoil", "foil", "etched")])
+    """One row per printing with its highest vendor listing id of each finish; etched goes before foil."""
+    listings = Tables(spark, base).vendor_listings.filter("printing_id is not null")
+    finish = (F.when(F.contains("variation", F.lit("Foil Etched")), "etched")
+              .when(F.lower("is_foil") == "true", "foil").otherwise("nonfoil"))
+    highest = [F.max(F.when(finish == name, F.col("listing_id"))).cast("string").alias(f"{name}_id")
+               for name in ("nonfoil", "foil", "etched")]
+    return listings.groupBy("printing_id").agg(*highest)

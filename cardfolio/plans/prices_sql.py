@@ -109,7 +109,17 @@ counts AS (
 SELECT c.provider, c.n_rows, c.n_unparseable, c.n_dropped, coalesce(q.n, 0) AS n_quotes
 FROM counts c LEFT JOIN (SELECT provider, count(*) AS n FROM quotes GROUP BY provider) q USING (provider)"""
 
+LISTING_IDS_BY_FINISH = """WITH l AS (
+  SELECT printing_id, listing_id, CASE WHEN coalesce(contains(variation, 'Foil Etched'), false) THEN 'etched'
+    WHEN lower(is_foil) = 'true' THEN 'foil' ELSE 'nonfoil' END AS finish
+  FROM vendor_listings WHERE printing_id IS NOT NULL)
+SELECT printing_id, max(listing_id) FILTER (WHERE finish = 'nonfoil')::VARCHAR AS nonfoil_id,
+  max(listing_id) FILTER (WHERE finish = 'foil')::VARCHAR AS foil_id,
+  max(listing_id) FILTER (WHERE finish = 'etched')::VARCHAR AS etched_id
+FROM l GROUP BY printing_id"""
+
 REFERENCE_SQL = {
+    "listing_ids_by_finish": LISTING_IDS_BY_FINISH,
     "parse_vendor_quotes": PARSE_VENDOR_QUOTES,
     "price_feed_streaming": PARSE_VENDOR_QUOTES,
     "vendor_price_priority": VENDOR_PRICE_PRIORITY,

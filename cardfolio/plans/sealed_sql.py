@@ -18,13 +18,15 @@ _RESOLVED = CURRENT + f""",
 cards AS (
   SELECT k.ref_set, k.ref_number, k.ref_name, {printing_uuid("c.id")} AS card_uuid
   FROM (SELECT DISTINCT ref_set, ref_number, ref_name FROM sealed_contents WHERE content_type = 'card') k
-  JOIN cur c ON upper(c.set_code) = k.ref_set AND c.collector_number = k.ref_number AND contains(c.name, k.ref_name)
-  QUALIFY row_number() OVER (PARTITION BY k.ref_set, k.ref_number, k.ref_name
-                             ORDER BY CASE WHEN c.lang = 'en' THEN 0 ELSE 1 END, c.id) = 1),
+  JOIN (SELECT * FROM cur QUALIFY row_number() OVER (PARTITION BY upper(set_code), collector_number
+                                                     ORDER BY CASE WHEN lang = 'en' THEN 0 ELSE 1 END, id) = 1) c
+    ON upper(c.set_code) = k.ref_set AND c.collector_number = k.ref_number AND contains(c.name, k.ref_name)),
 prods AS (SELECT DISTINCT set_code, trim(product_name) AS name FROM sealed_products),
 resolved AS (
   SELECT s.set_code, s.product_name, s.content_type, s.ref_set, s.ref_name,
-    CASE s.content_type WHEN 'card' THEN k.card_uuid WHEN 'sealed' THEN {uuid5("trim(s.ref_name)")} END AS uuid,
+    CASE s.content_type WHEN 'card' THEN k.card_uuid 
+      WHEN 'sealed' THEN CASE WHEN EXISTS (SELECT 1 FROM prods p WHERE p.set_code = s.ref_set AND p.name = trim(s.ref_name))
+                              THEN {uuid5("trim(s.ref_name)")} END END AS uuid,
     CASE s.content_type
       WHEN 'card' THEN CASE WHEN k.card_uuid IS NOT NULL THEN 'ok' ELSE 'unresolved' END
       WHEN 'sealed' THEN CASE WHEN s.ref_set = s.set_code AND trim(s.ref_name) = trim(s.product_name) THEN 'self'

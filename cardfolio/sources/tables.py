@@ -73,6 +73,10 @@ SCHEMAS: dict[str, str] = {
     ),
     "legacy_uuids": "source_id string, side string, legacy_uuid string",
     "language_codes": "code string, language string, is_current boolean",
+    "vendor_listings": (
+        "listing_id bigint, printing_id string, name string, variation string, is_foil string, url string"
+    ),
+    "release_pages": "page_id bigint, url string, html string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
 }

@@ -9,6 +9,7 @@ from cardfolio import rules
 from cardfolio.operators import items as I
 from cardfolio.plans import prices, relations, sealed
 from cardfolio.sinks.files import table_ddl
+from cardfolio.sources.files import extract_table_rows
 from cardfolio.streaming import quotes
 
 
@@ -70,3 +71,11 @@ def test_price_stream_reads_a_folder_of_part_files(spark, small, tmp_path):
     streamed = quotes.price_feed_streaming(spark, str(tmp_path))
     assert streamed.exceptAll(prices.parse_vendor_quotes(spark, small).select(streamed.columns)).count() == 0
     assert streamed.count() == quotes.price_feed_streaming(spark, small).count() > 0
+
+
+def test_cells_reach_into_all_the_rows_that_they_span(spark):
+    html = ('<table><tr><th>Drop</th></tr><TR><TD rowspan="3">8</TD><td rowspan="3"><i>A</i> &amp; B</td><td>1</td></TR>'
+            "<tr><td>2</td></tr><tr><td>3</td></tr><tr><td>5b</td><td>C</td></tr><tr><td>9</td><td>D</td></tr></table>")
+    rows = extract_table_rows(spark.createDataFrame([(1, html)], "page_id int, html string"))
+    assert [(r.number, r.cells) for r in rows.orderBy("row_index").collect()] == [
+        (8, "A & B | 1"), (8, "A & B | 2"), (8, "A & B | 3"), (9, "D")]
