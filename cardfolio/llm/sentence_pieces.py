@@ -25,7 +25,7 @@ from cardfolio.llm.common import documents, gather_runs, starts, text_blocks, te
 from cardfolio.llm.pieces import CUT, KEPT_PIECES, cut_pieces
 
 SPACE = "▁"
-KEPT_PAIRS = 2_000_000
+KEPT_PAIRS = 600_000
 
 
 class PrefixEncoder:
