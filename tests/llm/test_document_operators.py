@@ -142,8 +142,8 @@ def test_personal_data_places_count_code_points(spark):
 
 def test_licence_phrases_and_near_statements(spark):
     texts = ["Under--the MIT license; under the mit license",
-             "permission hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the software without "
-             "restriction", "the license of a city", None]
+             "permission hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             "documentation files, to deal in the software without restriction", "the license of a city", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = by_id(license_scan.scan_licenses(docs))
     assert [(p.start, p.label) for p in found[0].places] == [(0, "mit"), (4, "mit")]
