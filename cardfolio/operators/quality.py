@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,16 +80,23 @@ def diff_datasets(expected: DataFrame, actual: DataFrame, key: str, fields: list
 EXCLUDED_FILES = r"(\.log|\.sha256|\.md5|\.crc|_SUCCESS)$"
 
 
-def build_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Path, size, SHA-256 and line count of every output file under ``path`` (logs and hash files excluded).
+def plain_path(path: F.Column) -> F.Column:
+    """A file's path, written alike for local files whichever reader gave it."""
+    return F.regexp_replace(path, "^file:/+", "/")
+
+
+def build_manifest(spark: SparkSession, path: str, records: list[DataFrame]) -> DataFrame:
+    """Path, size, SHA-256 and number of records of every output file under ``path`` (logs and hash files excluded).
 
-    Files are read with the ``binaryFile`` source, so each file is hashed by
-    one task; a single file must stay under 2 GB.
+    ``records`` are tables read from these files, one row per record, by which each file's records are counted.  A file
+    is hashed by one task, so writers must keep part files under 2 GB.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     files = files.filter(~F.col("path").rlike(EXCLUDED_FILES) & ~F.col("path").contains("/."))
-    return files.select(
-        F.regexp_replace("path", "^file:", "").alias("path"), F.col("length").alias("size_bytes"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
-        F.when(~F.col("path").rlike(r"\.(gz|bz2|zst|snappy\.parquet|parquet)$"),
-               F.size(F.split(F.decode("content", "UTF-8"), "\n")) - 1).cast("bigint").alias("n_records"))
+    names = [table.select(F.col("_metadata.file_path").alias("path")) for table in records]
+    counts = reduce(DataFrame.unionByName, names).groupBy(plain_path(F.col("path")).alias("path")).agg(
+        F.count(F.lit(1)).alias("n_records"))
+    hashed = files.select(plain_path(F.col("path")).alias("path"), F.col("length").alias("size_bytes"),
+                          F.sha2(F.col("content"), 256).alias("sha256"))
+    return hashed.join(counts, "path", "left").select("path", "size_bytes", "sha256",
+                                                      F.coalesce("n_records", F.lit(0)).alias("n_records"))

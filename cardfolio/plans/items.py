@@ -8,7 +8,7 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio import rules
@@ -315,6 +315,17 @@ def value_enumerations(spark: SparkSession, base: str) -> DataFrame:
     return values.distinct().select(F.lit("cards").alias("category"), "field", "value")
 
 
+def printing_preference() -> Column:
+    """Sort key of an entity's printings, the one to prefer first; needs the release's ``rel_set_type``."""
+    return F.struct(
+        F.coalesce(F.col("rel_set_type") == "funny", F.lit(False)).alias("a"),
+        F.coalesce(F.col("border_color") == "gold", F.lit(False)).alias("b"),
+        (F.coalesce(F.size(F.col("promo_types")), F.lit(0)) > 0).alias("c"),
+        ~F.coalesce(F.array_contains(F.col("games"), "paper"), F.lit(False)).alias("d"),
+        F.col("legalities")["vintage"].isNull().alias("e"),
+        F.col("id").alias("f"))
+
+
 def canonical_entities(spark: SparkSession, base: str, cur: DataFrame | None = None) -> DataFrame:
     """One record per canonical entity: preferred row's name and per-format first non-null status.
 
@@ -322,17 +333,25 @@ def canonical_entities(spark: SparkSession, base: str, cur: DataFrame | None = N
     """
     cur = current(spark, base) if cur is None else cur
     cur = with_release(spark, base, cur, ["set_type"]).filter(F.col("oracle_id").isNotNull())
-    pref = F.struct(
-        F.coalesce(F.col("rel_set_type") == "funny", F.lit(False)).alias("a"),
-        F.coalesce(F.col("border_color") == "gold", F.lit(False)).alias("b"),
-        (F.coalesce(F.size(F.col("promo_types")), F.lit(0)) > 0).alias("c"),
-        ~F.coalesce(F.array_contains(F.col("games"), "paper"), F.lit(False)).alias("d"),
-        F.col("legalities")["vintage"].isNull().alias("e"),
-        F.col("id").alias("f"))
-    cur = cur.withColumn("_pref", pref)
+    cur = cur.withColumn("_pref", printing_preference())
     aggs = [F.min_by("name", "_pref").alias("name")]
     for fmt in rules.CANONICAL_FORMATS:
         v = F.nullif(F.col("legalities")[fmt], F.lit("not_legal"))
         aggs.append(X.capitalize_first(F.min_by(v, F.when(v.isNotNull(), F.col("_pref")))).alias(fmt))
     aggs.append(F.count_distinct(F.upper("set_code")).alias("n_printings"))
     return cur.groupBy("oracle_id").agg(*aggs)
+
+
+def entity_translations(spark: SparkSession, base: str) -> DataFrame:
+    """Each canonical entity's most complete translation per language: the one with the most translated part names.
+
+    Among equals the preferred printing counts.  Codes that share a language's name are one language.
+    """
+    cur = with_release(spark, base, language_labeled(spark, base), ["set_type"])
+    translated = cur.filter((F.col("lang") != "en") & (F.col("language") != "English") & F.col("oracle_id").isNotNull()
+                            & F.col("printed_name").rlike(r"\S"))
+    names = F.coalesce(F.transform("card_faces", lambda part: part["printed_name"]), X.empty_string_array())
+    n_translated = F.size(F.filter(names, lambda name: F.coalesce(name.rlike(r"\S"), F.lit(False))))
+    best = F.min_by(F.struct(F.col("printed_name").alias("name"), names.alias("face_names")),
+                    F.struct((-n_translated).alias("n"), printing_preference().alias("p")))
+    return translated.groupBy("oracle_id", "language").agg(best.alias("t")).select("oracle_id", "language", "t.*")

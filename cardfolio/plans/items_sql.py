@@ -270,6 +270,19 @@ SELECT oracle_id, max(name) FILTER (WHERE pr = 1) AS name,
   count(DISTINCT upper(set_code)) AS n_printings
 FROM r GROUP BY oracle_id"""
 
+ENTITY_TRANSLATIONS = _WITH_REL + """,
+labels AS (SELECT code, min(language) AS label FROM language_codes GROUP BY code),
+t AS (
+  SELECT c.*, coalesce(l.label, c.lang) AS language,
+    coalesce(list_transform(c.card_faces, lambda f: f.printed_name), []) AS face_names
+  FROM cr c LEFT JOIN labels l ON l.code = c.lang
+  WHERE c.oracle_id IS NOT NULL AND c.lang <> 'en' AND regexp_matches(c.printed_name, '\\S'))
+SELECT oracle_id, language, printed_name AS name, face_names FROM t WHERE language <> 'English'
+QUALIFY row_number() OVER (PARTITION BY oracle_id, language ORDER BY
+  len(list_filter(face_names, lambda n: n IS NOT NULL AND regexp_matches(n, '\\S'))) DESC,
+  coalesce(rel_set_type = 'funny', false), coalesce(border_color = 'gold', false), coalesce(len(promo_types), 0) > 0,
+  NOT coalesce(list_contains(games, 'paper'), false), legalities.vintage IS NULL, id) = 1"""
+
 REFERENCE_SQL = {
     "explode_card_faces": EXPLODE_CARD_FACES,
     "stable_uuids": STABLE_UUIDS,
@@ -303,4 +316,5 @@ REFERENCE_SQL = {
     "all_items_index": ALL_ITEMS_INDEX,
     "value_enumerations": VALUE_ENUMERATIONS,
     "canonical_entities": CANONICAL_ENTITIES,
+    "entity_translations": ENTITY_TRANSLATIONS,
 }

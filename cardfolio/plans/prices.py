@@ -199,11 +199,25 @@ def upsert(archive: DataFrame, new: DataFrame) -> DataFrame:
         .select(*KEY, "_v.price", "_v.currency")
 
 
+def merge_days(spark: SparkSession, path: str, new: DataFrame) -> None:
+    """Merge new prices into the history stored at ``path``.
+
+    Only the days that have new prices are read, merged and replaced; the files of other days stay as they are.  The
+    merged days are stored on their own first, so that a stopped run leaves the history whole and a rerun changes nothing.
+    """
+    new = cut_lineage(new)
+    days = [row.price_date for row in new.select("price_date").distinct().collect()]  # calendar days only
+    touched = F.col("price_date").isin([day for day in days if day is not None])
+    if None in days:
+        touched = touched | F.col("price_date").isNull()
+    write_history(cut_lineage(upsert(read_history(spark, path).filter(touched), new)), path)
+
+
 def archive_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Archive merged with today's mapped prices, written partitioned by date and read back."""
+    """Store the landed archive by date, merge today's mapped prices into it, and read it back."""
     path = work_dir(spark, "price-history")
-    merged = upsert(Tables(spark, base).price_archive, todays_prices(spark, base, path))
-    write_history(merged, f"{path}/history")
+    write_history(clean_archive(Tables(spark, base).price_archive), f"{path}/history")
+    merge_days(spark, f"{path}/history", todays_prices(spark, base, path))
     return read_history(spark, f"{path}/history").select(*HISTORY_COLUMNS)
 
 
@@ -248,24 +262,14 @@ def expired_dates(history: DataFrame, as_of: str = "2026-12-31", days: int = 90)
             .select("price_date").distinct().orderBy("price_date"))
 
 
-def prune_to_window(spark: SparkSession, history_path: str, out_path: str, as_of: str = "2026-12-31",
-                    days: int = 90) -> DataFrame:
-    """Write the window of a stored history to a new table folder, leaving expired partitions behind.
+def ninety_day_window(spark: SparkSession, base: str, as_of: str = "2026-12-31", days: int = 90) -> DataFrame:
+    """Store the archive's 90-day window by date, without the expired days, and read it back.
 
-    Returns the expired dates.  The input table is never modified; readers
-    switch to ``out_path``.
+    The expired days are listed in a table of their own, ``expired-days``, beside the stored window.
     """
-    hist = read_history(spark, history_path)
-    write_history(window_rows(hist, as_of, days), out_path)
-    return expired_dates(hist, as_of, days)
-
-
-def ninety_day_window(spark: SparkSession, base: str, as_of: str = "2026-12-31", days: int = 90) -> DataFrame:
-    """Store the archive by date, write its 90-day window as a new table version that leaves the expired date
-    partitions out, and read that version back.  The expired dates are listed by :func:`expired_dates`."""
-    root = work_dir(spark, "price-window")
-    write_history(Tables(spark, base).price_archive, f"{root}/history")
-    prune_to_window(spark, f"{root}/history", f"{root}/window", as_of, days)
+    root, archive = work_dir(spark, "price-window"), Tables(spark, base).price_archive
+    expired_dates(archive, as_of, days).write.parquet(f"{root}/expired-days")
+    write_history(window_rows(archive, as_of, days), f"{root}/window")
     return read_history(spark, f"{root}/window").select(*HISTORY_COLUMNS)
 
 
@@ -349,14 +353,14 @@ def restart_price_day(spark: SparkSession, base: str, day: str = "2026-12-15") -
 
 
 def price_history_build(spark: SparkSession, base: str, as_of: str = "2026-12-31", days: int = 90) -> DataFrame:
-    """Daily job: map today's quotes, merge into the archive, store by date, keep the window, nest per uuid."""
-    t = Tables(spark, base)
+    """Daily job: map today's quotes, merge them into the archive by date, and nest the 90-day window per uuid.
+
+    The window is read from the stored history, of which days before it are never opened.
+    """
     root = work_dir(spark, "price-build")
-    merged = upsert(t.price_archive, todays_prices(spark, base, root))
-    write_history(merged, f"{root}/history")
-    window = window_rows(read_history(spark, f"{root}/history", since=cutoff_date(as_of, days)), as_of, days)
-    write_history(window, f"{root}/window")
-    docs = nest_prices(read_history(spark, f"{root}/window"))
+    write_history(clean_archive(Tables(spark, base).price_archive), f"{root}/history")
+    merge_days(spark, f"{root}/history", todays_prices(spark, base, root))
+    docs = nest_prices(read_history(spark, f"{root}/history", since=cutoff_date(as_of, days)))
     docs.write.mode("overwrite").parquet(f"{root}/documents")
     return spark.read.parquet(f"{root}/documents")
 

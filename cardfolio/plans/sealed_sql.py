@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cardfolio import rules
 from cardfolio.plans.sql_common import CURRENT, printing_uuid, uuid5
 
 SEALED_CONTENTS_BY_TYPE = """WITH p AS (SELECT DISTINCT set_code, trim(product_name) AS product_name FROM sealed_products),
@@ -67,9 +68,55 @@ SELECT * FROM closure"""
 PRODUCTS_CONTAINING_CARD = _CLOSURE + """
 SELECT uuid, list_sort(list_distinct(list(set_code || '/' || product_name))) AS products FROM closure GROUP BY uuid"""
 
+SOURCE_PRODUCTS = CURRENT + f""",
+catalog AS (SELECT {printing_uuid("id")} AS uuid, upper(set_code) AS release, coalesce(finishes, ['nonfoil']) AS finishes FROM cur),
+numbered AS (SELECT * FROM cur QUALIFY row_number() OVER (
+  PARTITION BY upper(set_code), collector_number ORDER BY CASE WHEN lang = 'en' THEN 0 ELSE 1 END, id) = 1),
+entries AS (
+  SELECT upper(set_code) AS s, trim(product_name) AS p, content_type AS t, upper(ref_set) AS rs, ref_name AS rn,
+    ref_number AS num, ref_code AS code, coalesce(foil, false) AS foil FROM sealed_contents WHERE content_type <> 'variable'
+  UNION ALL
+  SELECT s, p, c.content_type, upper(c.ref_set), c.ref_name, c.ref_number, c.ref_name, false
+  FROM (SELECT s, p, unnest(o.contents) AS c FROM (
+    SELECT upper(set_code) AS s, trim(product_name) AS p, unnest(options) AS o FROM sealed_contents WHERE content_type = 'variable'))),
+docs AS (SELECT upper(set_code) AS rs, booster_json::JSON AS j FROM release_sets WHERE booster_json IS NOT NULL),
+boosters AS (SELECT rs, k AS code, j -> k AS b FROM (SELECT *, unnest(json_keys(j)) AS k FROM docs)),
+used AS (SELECT DISTINCT rs, code, unnest(json_keys(l -> 'contents')) AS sheet
+         FROM (SELECT rs, code, unnest((b -> 'boosters')::JSON[]) AS l FROM boosters)),
+sheets AS (SELECT rs, code, sheet, b -> 'sheets' -> sheet AS d, list_transform((b -> 'sourceSetCodes')::VARCHAR[], lambda x: upper(x)) AS src
+           FROM boosters JOIN used USING (rs, code)),
+packed AS (SELECT *, unnest(json_keys(d -> 'cards')) AS uuid FROM sheets),
+pack_cards AS (
+  SELECT rs, code, p.uuid, CASE WHEN NOT coalesce((d ->> 'foil')::BOOLEAN, false) OR release IS NULL THEN 'nonfoil'
+    WHEN list_contains(finishes, 'etched') AND (contains(lower(sheet), 'etched') OR len(finishes) = 1) THEN 'etched'
+    WHEN list_contains(finishes, 'foil') THEN 'foil' ELSE 'nonfoil' END AS finish
+  FROM packed p LEFT JOIN catalog c ON c.uuid = p.uuid AND list_contains(p.src, c.release)),
+listed AS (
+  SELECT upper(set_code) AS rs, deck_name AS rn, list_transform(source_set_codes, lambda x: upper(x)) AS src,
+    unnest(""" + " || ".join(f"coalesce({board}, [])" for board in rules.DECK_BOARDS) + """) AS e FROM deck_lists),
+deck_cards AS (
+  SELECT rs, rn, e.uuid AS uuid, CASE WHEN e.is_etched AND list_contains(finishes, 'etched') THEN 'etched'
+    WHEN e.is_foil AND list_contains(finishes, 'foil') THEN 'foil' ELSE 'nonfoil' END AS finish
+  FROM listed d LEFT JOIN catalog c ON c.uuid = d.e.uuid AND list_contains(d.src, c.release) WHERE e.uuid IS NOT NULL),
+""" + f"""leaves AS (
+  SELECT s, p, {printing_uuid("n.id")} AS uuid, if(foil, 'foil', 'nonfoil') AS finish
+  FROM entries JOIN numbered n ON upper(n.set_code) = rs AND n.collector_number = num AND contains(n.name, rn) WHERE t = 'card'
+  UNION SELECT s, p, uuid, finish FROM entries JOIN pack_cards USING (rs, code) WHERE t = 'pack'
+  UNION SELECT s, p, uuid, finish FROM entries JOIN deck_cards USING (rs, rn) WHERE t = 'deck'),
+nested AS (
+  SELECT DISTINCT s, p, rs, trim(rn) AS rp FROM entries WHERE t = 'sealed'
+    AND (rs, trim(rn)) IN (SELECT (upper(set_code), trim(product_name)) FROM sealed_products)),
+reach AS (
+  WITH RECURSIVE r(s, p, rs, rp) AS (
+    SELECT DISTINCT s, p, s, p FROM entries UNION SELECT r.s, r.p, n.rs, n.rp FROM r JOIN nested n ON n.s = r.rs AND n.p = r.rp)
+  SELECT * FROM r)
+SELECT uuid, finish, list_sort(list_distinct(list(r.s || '/' || r.p))) AS products
+FROM reach r JOIN leaves l ON l.s = r.rs AND l.p = r.rp GROUP BY uuid, finish"""
+
 REFERENCE_SQL = {
     "sealed_contents_by_type": SEALED_CONTENTS_BY_TYPE,
     "sealed_component_resolution": SEALED_COMPONENT_RESOLUTION,
     "sealed_card_closure": SEALED_CARD_CLOSURE,
+    "source_products": SOURCE_PRODUCTS,
     "products_containing_card": PRODUCTS_CONTAINING_CARD,
 }

@@ -76,6 +76,7 @@ SCHEMAS: dict[str, str] = {
     "vendor_listings": (
         "listing_id bigint, printing_id string, name string, variation string, is_foil string, url string"
     ),
+    "product_definitions": "set_code string, definition_json string",
     "release_pages": "page_id bigint, url string, html string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from cardfolio.functions import expressions as X
 from cardfolio.operators import ordering as O
+from cardfolio.operators import items as I
+from cardfolio.plans import documents
+from cardfolio.plans import items as P
 from cardfolio.plans import prices as PR
 from cardfolio.plans import releases as R
 from cardfolio.plans import sealed as SL
@@ -296,21 +299,78 @@ def test_inherit_from_related(spark):
     assert got == {"t1": 2.0, "t2": None, "t3": 7.0}
 
 
-def test_deck_leaves(spark):
-    sc = spark.createDataFrame([("S", "Box ", "deck", "S", " Deck A", None, None, 1, None, None, None),
-                                ("S", "Box", "deck", "S", "Missing", None, None, 1, None, None, None)], SEALED_CONTENTS)
+def test_leaves_of_a_product(spark):
+    def line(product, kind, release, name, number=None, code=None, foil=None, options=None):
+        return "S", product, kind, release, name, number, code, 1, foil, options, None
+
+    sc = spark.createDataFrame([
+        line("Box ", "deck", "S", " Deck A"), line("Box", "deck", "S", "Missing"),
+        line("Case", "sealed", "S", "Box"), line("Case", "sealed", "S", "Unknown"), line("Box", "sealed", "S", "Case"),
+        line("Case", "card", "s", "Elf", "7", foil=True), line("Case", "card", "S", "Orc", "7"),
+        line("Pick", "variable", None, None, options=[(1, [("pack", "S", "play", None, 1)])])], SEALED_CONTENTS)
+    sp = spark.createDataFrame([("S", "Box"), ("S", "Case "), ("S", "Pick")], "set_code string, product_name string")
+    items = spark.createDataFrame([("1", "S", ["nonfoil", "etched"]), ("2", "S", ["nonfoil"]), ("3", "S", ["foil"]),
+                                   ("4", "S", ["foil"]), ("7", "S", ["foil"]), ("9", "T", ["foil"])],
+                                  "id string, set_code string, finishes array<string>").selectExpr(
+        "*", "id as collector_number", "'Elf' as name", "'en' as lang")
+    u = {r.id: r.uuid for r in items.select("id", I.printing_uuid("id").alias("uuid")).collect()}
     entry = "array<struct<uuid:string, count:bigint, is_foil:boolean, is_etched:boolean>>"
     decks = spark.createDataFrame(
-        [("s", "Deck A", [("u1", 1, True, True), ("u2", 2, True, False), ("u3", 1, False, False), ("zz", 1, True, True)],
-          [("u4", 1, False, True)])],
-        f"set_code string, deck_name string, main_board {entry}, side_board {entry}")
+        [("s", "Deck A", ["s"], [(u["1"], 1, True, True), (u["2"], 2, True, False), (u["3"], 1, False, False), ("zz", 1, True, True)],
+          [(u["4"], 1, False, True), (u["9"], 1, True, False)])],
+        f"set_code string, deck_name string, source_set_codes array<string>, main_board {entry}, side_board {entry}")
     for b in ("commander", "display_commander", "tokens", "planes", "schemes"):
         decks = decks.withColumn(b, F.lit(None).cast(entry))
-    catalog = spark.createDataFrame([("u1", ["nonfoil", "etched"]), ("u2", ["nonfoil"]), ("u3", ["foil"]), ("u4", ["foil"])],
-                                    "uuid string, finishes array<string>")
-    got = sorted(tuple(r) for r in SL.deck_leaves(sc, decks, catalog).collect())
-    assert got == [("S", "Box", "u1", "etched"), ("S", "Box", "u2", "nonfoil"), ("S", "Box", "u3", "nonfoil"),
-                   ("S", "Box", "u4", "nonfoil")]
+    booster = {"play": {"boosters": [{"contents": {"rare": 1}}], "sourceSetCodes": ["S"], "sheets": {
+        "rare": {"foil": True, "cards": {u["1"]: 1, u["3"]: 1}}, "unused": {"cards": {u["2"]: 1}}}}}
+    rs = spark.createDataFrame([("s", json.dumps(booster))], "set_code string, booster_json string")
+    got = {(r.product_name, r.uuid, r.finish) for r in SL.leaf_variants(sc, sp, rs, decks, items).collect()}
+    deck = {(u["1"], "etched"), (u["2"], "nonfoil"), (u["3"], "nonfoil"), (u["4"], "nonfoil"), ("zz", "nonfoil"),
+            (u["9"], "nonfoil"), (u["7"], "foil")}  # of another release, 9 isn't known to be foil
+    assert got == {(p, *leaf) for p in ("Box", "Case") for leaf in deck} | {("Pick", u["1"], "nonfoil"), ("Pick", u["3"], "foil")}
+
+
+def test_defined_products_copy_their_sibling(spark):
+    products = {"A": {"card": [{"name": "Elf", "set": "s", "number": 7}], "sealed": [{"name": "B", "count": 2}]},
+                "B": {"copy": "A"}, "C": {"copy": "B"}, "D": {"copy": "D"}, "E": None, "F": {"copy": "nothing"}, "G": {}}
+    files = spark.createDataFrame([("s", json.dumps({"code": "s", "products": products})), ("t", None), ("u", "no json")],
+                                  "set_code string, definition_json string")
+    rows = [tuple(r)[1:] for r in SL.definition_lines(SL.defined_products(files)).collect()]
+    assert sorted(rows) == [(name, source, *line) for name, source in (("A", None), ("B", "A")) for line in (
+        ("card", 0, "S", "Elf", "7", None, 1, False), ("sealed", 0, None, "B", None, None, 2, None))]
+
+
+def test_merging_prices_leaves_other_days_alone(spark, tmp_path):
+    def rows(*prices):
+        return spark.createDataFrame([("u", day, "paper", "p", "retail", "normal", price, "USD") for day, price in prices],
+                                     SCHEMAS["price_archive"])
+
+    def files():
+        return {day: sorted(str(f) for f in (tmp_path / f"h/price_date={day}").glob("*.parquet")) for day in ("2026-01-01", "2026-01-02")}
+
+    path = str(tmp_path / "h")
+    PR.write_history(rows(("2026-01-01", 1.0), ("2026-01-02", 2.0)), path)
+    before = files()
+    for _ in range(2):  # a rerun changes nothing
+        PR.merge_days(spark, path, rows(("2026-01-02", 5.0), ("2026-01-03", 3.0)))
+        stored = PR.read_history(spark, path)
+        assert sorted((r.price_date, r.price) for r in stored.collect()) == [
+            ("2026-01-01", 1.0), ("2026-01-02", 5.0), ("2026-01-03", 3.0)]
+    assert files()["2026-01-01"] == before["2026-01-01"] and files()["2026-01-02"] != before["2026-01-02"]
+
+
+def test_contract_report_sees_what_the_files_hold(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/card_feed.parquet")
+    feed.drop("rarity").withColumn("cmc", F.col("cmc").cast("string")).withColumn("new", F.lit(1)).write.parquet(
+        f"{tmp_path}/card_feed.parquet")
+    found = {(r.column, r.issue) for r in PUB.schema_contract_report(spark, str(tmp_path)).collect()}
+    assert {("rarity", "missing"), ("cmc", "type"), ("new", "extra")} <= found
+
+
+def test_manifest_counts_the_records_written(spark, small):
+    counts = documents.output_manifest(spark, small).groupBy(F.split("path", "=|/part")[0].alias("kind")).agg(F.sum("n_records"))
+    n = P.current(spark, small).count()
+    assert {r[0]: r[1] for r in counts.collect()} == {"documents/set_code": n, "csv/cards": n, "csv/meta": 1}
 
 
 def test_cut_lineage_writes_under_the_shared_checkpoint_folder(spark):
