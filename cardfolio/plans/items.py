@@ -342,12 +342,12 @@ def canonical_entities(spark: SparkSession, base: str, cur: DataFrame | None = N
     return cur.groupBy("oracle_id").agg(*aggs)
 
 
-def entity_translations(spark: SparkSession, base: str) -> DataFrame:
+def entity_translations(spark: SparkSession, base: str, cur: DataFrame | None = None) -> DataFrame:
     """Each canonical entity's most complete translation per language: the one with the most translated part names.
 
     Among equals the preferred printing counts.  Codes that share a language's name are one language.
     """
-    cur = with_release(spark, base, language_labeled(spark, base), ["set_type"])
+    cur = with_release(spark, base, language_labeled(spark, base, cur), ["set_type"])
     translated = cur.filter((F.col("lang") != "en") & (F.col("language") != "English") & F.col("oracle_id").isNotNull()
                             & F.col("printed_name").rlike(r"\S"))
     names = F.coalesce(F.transform("card_faces", lambda part: part["printed_name"]), X.empty_string_array())
