@@ -16,15 +16,28 @@ from cardfolio.llm.common import documents
 #: In the order in which spans that begin at one place are listed; the first ones are the plain kinds.
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 N_PLAIN = 4
+#: Countries by the length of their bank account numbers (IBAN), spaces aside.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                for length, codes in IBAN_COUNTRIES.items())
 #: A match begins where its first run of characters does, or right after the match before.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}}[ A-Z0-9])(?=({IBAN})(?![A-Za-z0-9]))[A-Z0-9]{{4}}",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
+#: Kinds whose pattern has the span as its first group and passes only so many characters, so that what looks like the
+#: beginning of a span doesn't hide a real one behind it.
+PASSES = {"iban": 4}
 #: How sure a confirmed span is before the words around it count.
 BASE_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.9, "ssn": 0.3}
 #: Words within ``NEARBY`` characters before a span that make it likelier, and any that make it less likely.
@@ -74,11 +87,13 @@ def spans_of(kind: str, text: Column, matches: Column) -> Column:
     def take(state: Column, step: Column) -> Column:
         start, match = state["at"] + F.char_length(step["gap"]), step["match"]
         stop, near = start + F.coalesce(F.char_length(match), F.lit(0)), F.lower(F.right(step["gap"], F.lit(NEARBY)))
+        passed = start + PASSES[kind] if kind in PASSES else stop
+        is_free = start >= F.coalesce(F.get(state["done"], F.size(state["done"]) - 1)["stop"], F.lit(0))
         score = (F.lit(BASE_SCORE[kind]) + F.when(near.rlike(CONTEXT[kind]), 0.4).otherwise(0.0)
                  - F.when(near.rlike(AGAINST), 0.2).otherwise(0.0))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
                         stop.alias("stop"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
-        return F.struct(stop.alias("at"), F.when(match.isNotNull() & confirmed(kind, match), F.concat(
+        return F.struct(passed.alias("at"), F.when(match.isNotNull() & is_free & confirmed(kind, match), F.concat(
             state["done"], F.array(span))).otherwise(state["done"]).alias("done"))
 
     placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("done")), take)["done"]
@@ -93,7 +108,7 @@ def add_spans(docs: DataFrame, text: str = "text", out: str = "spans") -> DataFr
     """
     found = [f"_{out}_{kind}" for kind in KINDS]
     whole = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.withColumns({column: F.regexp_extract_all(whole, F.lit(PATTERNS[kind]), F.lit(0))
+    docs = docs.withColumns({column: F.regexp_extract_all(whole, F.lit(PATTERNS[kind]), F.lit(int(kind in PASSES)))
                              for kind, column in zip(KINDS, found)})
     spans = F.concat(*[spans_of(kind, F.col(text), F.col(column)) for kind, column in zip(KINDS, found)])
     likely = F.filter(spans, lambda s: (s["rank"] < N_PLAIN) | (s["score"] >= THRESHOLD))

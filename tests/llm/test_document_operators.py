@@ -140,6 +140,17 @@ def test_personal_data_places_count_code_points(spark):
     assert by_id(personal_data.redact(docs))[0].text == "😀 [EMAIL][EMAIL]"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    number, spaced = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"  # public sample numbers
+    texts = [f"{number} Please pay", f"{spaced} BIC COBADEFF", f"{spaced} 4712", f"{number} {spaced}", f"BE12 {number} A",
+             f"{number}0", f"{number[:-1]}1 Please"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(personal_data.redact(docs))
+    assert [found[i].text for i in range(5)] == ["[IBAN] Please pay", "[IBAN] BIC COBADEFF", "[IBAN] 4712", "[IBAN] [IBAN]",
+                                                 "BE12 [IBAN] A"]
+    assert [found[i].text for i in (5, 6)] == texts[5:]
+
+
 def test_licence_phrases_and_near_statements(spark):
     texts = ["Under--the MIT license; under the mit license",
              "permission hereby granted, free of charge, to any person obtaining a copy of this software and associated "
