@@ -40,10 +40,11 @@ PATTERNS = {
 PASSES = {"iban": 4}
 #: How sure a confirmed span is before the words around it count.
 BASE_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.9, "ssn": 0.3}
-#: Words within ``NEARBY`` characters before a span that make it likelier, and any that make it less likely.
+#: Words within ``NEARBY`` characters before or after a span that make it likelier, and any before it that make it less
+#: likely.  In a list, whose members are no farther apart than that, the former count for all members.
 CONTEXT = {
     "email": r"e-?mail|contact|write to", "ip": r"\bip\b|address|host|server", "card": r"card|visa|credit|payment",
-    "phone": r"phone|call|tel|mobile|fax", "iban": r"iban|bank|account|transfer", "ssn": r"\bssn\b|social security",
+    "phone": r"phone|call|tel|mobile|fax", "iban": r"iban|bank|account|transfer", "ssn": r"\bssns?\b|social security",
 }
 AGAINST = r"example|version|part no|order no|isbn"
 NEARBY = 40
@@ -84,19 +85,35 @@ def spans_of(kind: str, text: Column, matches: Column) -> Column:
     # What stands before each match, and the match; the last step has only what follows the last match.
     steps = F.arrays_zip(F.split(text, PATTERNS[kind]).alias("gap"), matches.alias("match"))
 
+    def settled(state: Column, told: Column) -> Column:
+        """All spans so far, those of the latest list with a higher score if a word nearby tells their kind."""
+        likelier = F.transform(state["list"], lambda s: s.withField("score", F.least(F.lit(1.0), s["score"] + 0.4)))
+        return F.concat(state["done"], F.when(told, likelier).otherwise(state["list"]))
+
     def take(state: Column, step: Column) -> Column:
-        start, match = state["at"] + F.char_length(step["gap"]), step["match"]
-        stop, near = start + F.coalesce(F.char_length(match), F.lit(0)), F.lower(F.right(step["gap"], F.lit(NEARBY)))
+        gap, match = step["gap"], step["match"]
+        start = state["at"] + F.char_length(gap)
+        stop, before = start + F.coalesce(F.char_length(match), F.lit(0)), F.lower(F.right(gap, F.lit(NEARBY)))
         passed = start + PASSES[kind] if kind in PASSES else stop
-        is_free = start >= F.coalesce(F.get(state["done"], F.size(state["done"]) - 1)["stop"], F.lit(0))
-        score = (F.lit(BASE_SCORE[kind]) + F.when(near.rlike(CONTEXT[kind]), 0.4).otherwise(0.0)
-                 - F.when(near.rlike(AGAINST), 0.2).otherwise(0.0))
+        score = F.lit(BASE_SCORE[kind]) - F.when(before.rlike(AGAINST), 0.2).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
-                        stop.alias("stop"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
-        return F.struct(passed.alias("at"), F.when(match.isNotNull() & is_free & confirmed(kind, match), F.concat(
-            state["done"], F.array(span))).otherwise(state["done"]).alias("done"))
-
-    placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("done")), take)["done"]
+                        stop.alias("stop"), score.alias("score"))
+        is_span = match.isNotNull() & (start >= state["free"]) & confirmed(kind, match)
+        found = F.when(is_span, F.array(span)).otherwise(none)
+        # A span that its pattern passed only in part goes on in the gap.
+        rest = F.greatest(state["free"] - state["at"], F.lit(0))
+        told = state["told"] | F.lower(F.substring(gap, rest + 1, F.lit(NEARBY))).rlike(CONTEXT[kind])
+        ends = F.char_length(gap) - rest > NEARBY
+        return F.struct(
+            passed.alias("at"),
+            (F.when(is_span, stop).otherwise(state["free"]) if kind in PASSES else F.lit(0)).alias("free"),
+            F.when(ends, before.rlike(CONTEXT[kind])).otherwise(told).alias("told"),
+            F.when(ends, found).otherwise(F.concat(state["list"], found)).alias("list"),
+            F.when(ends, settled(state, told)).otherwise(state["done"]).alias("done"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.lit(False).alias("told"), none.alias("list"),
+                     none.alias("done"))
+    placed = F.aggregate(steps, begin, take, lambda state: settled(state, state["told"]))
     return F.when(F.size(matches) > 0, placed).otherwise(none)
 
 

@@ -151,6 +151,18 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert [found[i].text for i in (5, 6)] == texts[5:]
 
 
+def test_one_word_tells_the_kind_of_a_whole_list(spark):
+    numbers = [f"{n}-45-6789" for n in range(123, 130)]  # made up for this test
+    listed, far = ", ".join(numbers), " and so on" * 5
+    texts = [f"SSN {listed}", f"{listed} (SSN)", f"{numbers[0]} (SSN)", listed, f"SSN {numbers[0]}{far} {numbers[1]}",
+             f"{numbers[0]}{far} SSN {numbers[1]}", f"SSN {numbers[0]}, for example"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found, hidden = by_id(personal_data.redact(docs)), ", ".join(["[SSN]"] * 7)
+    assert [found[i].text for i in range(7)] == [
+        f"SSN {hidden}", f"{hidden} (SSN)", "[SSN] (SSN)", listed, f"SSN [SSN]{far} {numbers[1]}",
+        f"{numbers[0]}{far} SSN [SSN]", "SSN [SSN], for example"]
+
+
 def test_licence_phrases_and_near_statements(spark):
     texts = ["Under--the MIT license; under the mit license",
              "permission hereby granted, free of charge, to any person obtaining a copy of this software and associated "
