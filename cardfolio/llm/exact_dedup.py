@@ -85,7 +85,8 @@ def compare_in_full(docs: DataFrame) -> None:
 def mark_copies(docs: DataFrame, texts: DataFrame, prefix: str = "") -> DataFrame:
     """Every row with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, from the state of distinct texts.
 
-    ``prefix`` goes before these names.  Other columns stay, but for those of the same names, which are replaced.
+    ``prefix`` goes before these names.  Other columns stay, but for those of the same names, which are replaced.  Rows
+    that repeat an id with the same text are marked alike.
     """
     keep_id, group_size, kept, text_sha256 = names = [f"{prefix}{x}" for x in (
         "keep_id", "group_size", "kept", "text_sha256")]

@@ -5,7 +5,8 @@ Each stage takes what the one before it kept.  All but the last return the colum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cardfolio.llm import exact_dedup, line_quality, packing, personal_data, shingle_join
 from cardfolio.llm.common import tokenizer_file
@@ -21,13 +22,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, blanks aside, keep the longest, and of those the first."""
+    """Of documents with the same text, blanks aside, keep the longest, and of those the first.
+
+    Of rows that repeat an id with the same text, one stays, again the longest.
+    """
     landed, state = work_dir(spark, "landed-texts"), work_dir(spark, "text-state")
     docs.select("doc_id", "text").write.parquet(landed)
     exact_dedup.update_text_state(spark, landed, state)
     exact_dedup.compare_in_full(docs)
     marked = exact_dedup.mark_copies(docs, exact_dedup.read_text_state(spark, state), "_copy_")
-    return marked.filter("_copy_kept").select(docs.columns)
+    repeats = Window.partitionBy("doc_id", "_copy_text_sha256").orderBy(F.char_length("text").desc(), "text")
+    kept = marked.filter("_copy_kept").withColumn("_copy_place", F.row_number().over(repeats))
+    return kept.filter("_copy_place = 1").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

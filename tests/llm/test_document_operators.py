@@ -105,6 +105,13 @@ def test_the_longest_of_equal_texts_stays(spark, odd_folder):
     assert found[35].text_sha256 == hashlib.sha256(b"Abc").hexdigest()
 
 
+def test_of_repeated_rows_one_stays(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "ab"), (3, "c"), (3, "c"), (3, "d")]
+    docs = spark.createDataFrame([(*r, None, None, None) for r in rows], KINDS)
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "a  b"), (3, "c"), (3, "d")]
+
+
 def test_later_files_meet_the_state_of_earlier_ones(spark, tmp_path):
     source, state = f"{tmp_path}/documents.parquet", f"{tmp_path}/state"
     for rows in ([(1, "a b"), (2, "c")], [(0, "a  b"), (3, "d")]):
