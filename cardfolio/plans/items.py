@@ -8,6 +8,8 @@ driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -326,16 +328,17 @@ def printing_preference() -> Column:
         F.col("id").alias("f"))
 
 
-def canonical_entities(spark: SparkSession, base: str, cur: DataFrame | None = None) -> DataFrame:
+def canonical_entities(spark: SparkSession, base: str, cur: DataFrame | None = None,
+                       formats: Sequence[str] = rules.CANONICAL_FORMATS) -> DataFrame:
     """One record per canonical entity: preferred row's name and per-format first non-null status.
 
-    ``cur`` is the current item table when the caller has already computed it.
+    ``cur`` is the current item table when the caller has already computed it.  Each of ``formats`` gives a column.
     """
     cur = current(spark, base) if cur is None else cur
     cur = with_release(spark, base, cur, ["set_type"]).filter(F.col("oracle_id").isNotNull())
     cur = cur.withColumn("_pref", printing_preference())
     aggs = [F.min_by("name", "_pref").alias("name")]
-    for fmt in rules.CANONICAL_FORMATS:
+    for fmt in formats:
         v = F.nullif(F.col("legalities")[fmt], F.lit("not_legal"))
         aggs.append(X.capitalize_first(F.min_by(v, F.when(v.isNotNull(), F.col("_pref")))).alias(fmt))
     aggs.append(F.count_distinct(F.upper("set_code")).alias("n_printings"))
