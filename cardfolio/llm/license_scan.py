@@ -35,7 +35,8 @@ TEMPLATES = {
 }
 #: Share of a template's different words that a block must hold.
 CONTAINMENT = 0.8
-#: A block is two steps long and begins at every step, so that any statement of up to one step lies within a block.
+#: A block is two steps long and begins at every step, so that any statement of up to one step lies within a block.  The
+#: step is the template's number of words, but at least this.
 STEP = 32
 #: ASCII characters that are no part of a word.
 BETWEEN = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -85,14 +86,15 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         return F.transform(stands, lambda a: F.struct((a["at"] - begins).alias("start"), F.lit(label).alias("label")))
 
     def blocks(label: str) -> Column:
+        step = max(STEP, len(templates[label].split()))
         near = F.filter("anchors", lambda a: a["word"].isin(prefixes[label]))
         steps = F.array_distinct(F.flatten(F.transform(near, lambda a: F.array(
-            F.greatest(F.floor(a["at"] / STEP) - 1, F.lit(0)), F.floor(a["at"] / STEP)))))
-        long_enough = F.filter(steps, lambda k: F.size("words") - k * STEP >= needed[label])
+            F.greatest(F.floor(a["at"] / step) - 1, F.lit(0)), F.floor(a["at"] / step)))))
+        long_enough = F.filter(steps, lambda k: F.size("words") - k * step >= needed[label])
         n, words = len(template_words[label]), F.array(*map(F.lit, sorted(template_words[label])))
         compared = F.transform(long_enough, lambda k: F.struct(
-            (k * STEP).cast("int").alias("start"), F.lit(label).alias("label"), (F.size(F.array_intersect(
-                F.slice("words", (k * STEP + 1).cast("int"), 2 * STEP), words)) / F.lit(n)).alias("share")))
+            (k * step).cast("int").alias("start"), F.lit(label).alias("label"), (F.size(F.array_intersect(
+                F.slice("words", (k * step + 1).cast("int"), 2 * step), words)) / F.lit(n)).alias("share")))
         return F.filter(compared, lambda b: b["share"] * n >= needed[label] - 1e-9)
 
     n_words = F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words")).cast("bigint")

@@ -181,6 +181,14 @@ def test_licence_phrases_and_near_statements(spark):
     assert not found[2].blocks and found[3].n_words == 0
 
 
+def test_a_long_template_is_found_wherever_it_begins(spark):
+    template = " ".join(f"term{i}" for i in range(200))
+    docs = spark.createDataFrame([(at, "word " * at + template + " word" * 300) for at in (0, 17, 150, 399)],
+                                 "doc_id bigint, text string")
+    found = license_scan.scan_licenses(docs, templates={"long": template}).collect()
+    assert [max((b.share for b in r.blocks), default=0) for r in found] == [1.0] * 4
+
+
 def test_packing_places_every_piece_once_and_wastes_little(spark, odd_folder):
     lengths = np.minimum(2048, np.random.default_rng(1).lognormal(6, 1, 20_000).astype(int) + 1)
     histogram = {int(k): int(n) for k, n in Counter(lengths.tolist()).items()}
