@@ -150,11 +150,11 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
     two = F.flatten(F.transform(begin, lambda a, i: F.transform(
         F.slice(begin, i + 2, F.size("shared")),
         lambda b: F.struct(F.xxhash64(a, b).alias("sig"), (F.col("rare") + i).alias("at")))))
-    # A set of one shingle has no pairs; sets that may link to a heavy one list single shingles too.
+    # A set of one shingle has no pairs; sets that may link to a heavy one, or by one shingle, list single shingles too.
     is_light = (F.col("n") <= light) & (F.col("n") > 1)
-    meets_heavy = ~is_light | (F.col("n") * 100 >= light * percent)
+    lists_singles = ~is_light | (F.col("n") * 100 >= light * percent) | (needed < 2)
     none = F.array().cast("array<struct<sig:bigint,at:int>>")
-    listed = F.concat(F.when(is_light, two).otherwise(none), F.when(meets_heavy, one).otherwise(none))
+    listed = F.concat(F.when(is_light, two).otherwise(none), F.when(lists_singles, one).otherwise(none))
     exploded = sets.select("doc_id", "n", "rare", F.explode(listed).alias("s"))
     return exploded.select("s.sig", "doc_id", "n", "rare", "s.at")
 

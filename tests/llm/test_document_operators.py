@@ -226,6 +226,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert [found[i].component_id if i in found else i for i in range(len(texts))] == group
 
 
+def test_sets_link_by_one_shingle_whatever_else_the_corpus_holds(spark):
+    texts = ["a b", "a", *["p q r s t u v w"] * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(shingle_join.similar_groups(docs, words_each=1, percent=50))
+    assert {i: found[i].component_id for i in found} == {0: 0, 1: 0} | {i: 2 for i in range(2, 42)}
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     scored = line_quality.document_quality(spark, f"{data_dir}/sf0.01")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").select("doc_id", "quality")
