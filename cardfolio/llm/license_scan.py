@@ -2,8 +2,8 @@
 
 The words of all templates are ordered by how often they occur in the corpus, rarest first.  A block that holds the
 needed share of a template's words must hold one of its few rarest, so only blocks around those words are compared
-(prefix filter), and only with templates that they are long enough for (length filter) and whose words from that one on
-still suffice (positional filter).  A phrase is a template whose words must all be there and stand in a row.
+(prefix filter), and only with templates that they are long enough for (length filter).  A phrase is a template whose
+words must all be there and stand in a row.
 
 Templates are few and fixed, so each row of documents is joined with them where it lies, and nothing is shuffled.
 """
