@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from cardfolio.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
+BLOCK_ROWS = 1 << 16
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if the table has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -34,10 +43,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into blocks with about ``max_bytes`` of text; a longer text is a block of its own."""
+    """Cut Arrow batches into blocks with about ``max_bytes`` of text and at most BLOCK_ROWS rows.
+
+    A longer text is a block of its own.
+    """
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         block = (np.cumsum(size, dtype=np.int64) - size) // max_bytes
+        block += np.arange(len(size)) // BLOCK_ROWS * (block.max(initial=0) + 1)
         for start, stop in spans_of_runs(block):
             yield batch.slice(start, stop - start)
 

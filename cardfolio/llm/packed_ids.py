@@ -50,6 +50,12 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return ((out >> (at & 7).astype(np.uint64)) & np.uint64((1 << bits) - 1)).astype(np.uint32)
 
 
+def id_bits(tokenizer_json: str, end_id: int) -> int:
+    """How many bits the highest id of a vocabulary takes."""
+    told = json.loads(tokenizer_json)
+    return max(1, end_id, *told["model"]["vocab"].values(), *(t["id"] for t in told["added_tokens"])).bit_length()
+
+
 def write_token_table(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode whole texts, end each document with ``end_id`` and write the blocks to ``path``.
 
@@ -58,9 +64,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast(tokenizer_json)  # one vocabulary file, of a size that the data don't change
-    highest = max(end_id, max(json.loads(tokenizer_json)["model"]["vocab"].values()),
-                  max((t["id"] for t in json.loads(tokenizer_json)["added_tokens"]), default=0))
-    bits = max(1, highest.bit_length())
+    bits = id_bits(tokenizer_json, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, before = piece_encoder(shipped.value), TaskContext.get().partitionId(), 0

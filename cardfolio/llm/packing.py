@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio.llm.common import documents, starts, text_blocks, texts_of, tokenizer_file
-from cardfolio.llm.packed_ids import pack, unpack
+from cardfolio.llm.packed_ids import id_bits, pack, unpack
 from cardfolio.llm.pieces import piece_encoder
 from cardfolio.session import cut_lineage
 
@@ -189,18 +189,20 @@ def id_checksums(pieces: DataFrame, bits: int) -> DataFrame:
     return pieces.withColumn("ids_crc32", crc("length", "packed")).drop("packed")
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 2048, end_id: int = 0,
-                   bits: int = 16) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 2048, end_id: int = 0) -> DataFrame:
     """Pieces of all documents with their packed ids and their places in sequences of at most ``size`` tokens.
 
     A null or empty text is one piece with the end id alone; rows that share a ``doc_id`` are packed each by itself.
     """
-    return place_pieces(cut_lineage(cut_pieces(docs, tokenizer_json, size, end_id, bits)), size)
+    pieces = cut_pieces(docs, tokenizer_json, size, end_id, id_bits(tokenizer_json, end_id))
+    return place_pieces(cut_lineage(pieces), size)
 
 
 def packed_sequences(spark: SparkSession, folder: str, size: int = 2048, tokenizer: str = "word_bpe_49k.json",
-                     tokenizer_folder: str | None = None, end_id: int = 0, bits: int = 16) -> DataFrame:
+                     tokenizer_folder: str | None = None, end_id: int = 0) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids."""
     with open(tokenizer_file(tokenizer, tokenizer_folder), encoding="utf-8") as file:
-        stored = cut_lineage(cut_pieces(documents(spark, folder), file.read(), size, end_id, bits))
+        tokenizer_json = file.read()
+    bits = id_bits(tokenizer_json, end_id)
+    stored = cut_lineage(cut_pieces(documents(spark, folder), tokenizer_json, size, end_id, bits))
     return place_pieces(id_checksums(stored, bits), size)

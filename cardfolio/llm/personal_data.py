@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import documents
+from cardfolio.llm.common import documents, unused_name
 
 #: In the order in which spans that begin at one place are listed; the first ones are the plain kinds.
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
@@ -150,10 +150,11 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"),
                         F.when(span["start"] >= state["at"], parts).otherwise(state["parts"]).alias("parts"))
 
-    clean = F.aggregate(F.col("_spans"), start, cut, lambda s: F.concat(
+    found = unused_name(docs, "spans")
+    clean = F.aggregate(F.col(found), start, cut, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring(F.col(text), s["at"] + 1, F.char_length(F.col(text)))))
-    marked = add_spans(docs, text, "_spans")
-    return marked.withColumn(text, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text))).drop("_spans")
+    marked = add_spans(docs, text, found)
+    return marked.withColumn(text, F.when(F.size(found) > 0, clean).otherwise(F.col(text))).drop(found)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

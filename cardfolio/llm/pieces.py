@@ -24,8 +24,9 @@ CUT = "\x01"
 #: Texts that stay whole: those with a space inside a longer run of white space, or with the cut mark itself.
 STAYS_WHOLE = f"[{WHITE}] ([{WHITE}]|$)|{CUT}"
 #: Cuts within a piece, which no token spans either: after a word, before an ASCII sign other than the bar, which
-#: special strings have inside, and around a line end.
-AFTER_WORD = r"([\pL\pN])([!-/:-@\[-`{}~])"
+#: special strings have inside, and around a line end.  The lower-case form of U+0130 ends in a mark, which belongs to the
+#: sign after it.
+AFTER_WORD = r"(\pN|[^\PL\x{130}])([!-/:-@\[-`{}~])"
 LINE_END = f"([^{WHITE}])\n([^{WHITE}])"
 #: Pieces of letters alone, which need no normalising or splitting before the merges.
 LETTERS = {False: "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$", True: "^[a-zß-öø-ÿ]+$"}
