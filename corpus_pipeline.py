@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio.llm import exact_dedup, line_quality, packing, personal_data, shingle_join
-from cardfolio.llm.common import tokenizer_file
+from cardfolio.llm.common import tokenizer_file, unused_name
 from cardfolio.session import cut_lineage, work_dir
 from cardfolio.sources.tables import read_table
 
@@ -17,8 +17,8 @@ from cardfolio.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line classifier, fitted on the labels table, takes for bad."""
     field = line_quality.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    scored = line_quality.score_documents(docs, field, "_line_quality")
-    return scored.filter(f"_line_quality >= {line_quality.THRESHOLD}").select(docs.columns)
+    score = unused_name(docs, "line_quality")
+    return line_quality.score_documents(docs, field, score).filter(F.col(score) >= line_quality.THRESHOLD).drop(score)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,18 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    others = shingle_join.similar_groups(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep the document with the smallest id.
+
+    Rows with different texts that share an id are documents of their own, known by a hash of id and text.
+    """
+    key, repeats = unused_name(docs, "row_key"), unused_name(docs, "id_repeats")
+    shared = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias(repeats))
+    own_key = F.when(F.col(repeats), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    keyed = docs.join(shared, "doc_id", "left").withColumn(key, own_key) if not shared.isEmpty() else (
+        docs.withColumn(key, F.col("doc_id")))
+    groups = shingle_join.similar_groups(keyed.select(F.col(key).alias("doc_id"), "text"))
+    others = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(others, key, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
