@@ -45,7 +45,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into blocks with about ``max_bytes`` of text and at most BLOCK_ROWS rows.
 
-    A longer text is a block of its own.
+    A longer text is a block of its own.  After the last one, memory that Arrow holds in reserve goes back to the system, as
+    the process waits for tasks of other kinds.
     """
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -53,6 +54,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
         block += np.arange(len(size)) // BLOCK_ROWS * (block.max(initial=0) + 1)
         for start, stop in spans_of_runs(block):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def spans_of_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

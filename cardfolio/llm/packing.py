@@ -23,6 +23,8 @@ from cardfolio.llm.packed_ids import id_bits, pack, unpack
 from cardfolio.llm.pieces import piece_encoder
 from cardfolio.session import cut_lineage
 
+#: Texts are encoded in blocks of about this size.
+TEXT_BYTES = 4 << 20
 PIECES = "writer bigint, nth bigint, doc_id bigint, piece int, start bigint, length bigint, packed binary"
 
 
@@ -35,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int, bit
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, writer = piece_encoder(shipped.value), np.zeros(size + 1, np.int64), None
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, max_bytes=TEXT_BYTES):
             writer = writer if writer is not None else batch.column("writer")[0].as_py()
             ids, lengths = encoder.encode(batch.column("text"))
             n_pieces = lengths // size + 1
