@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import documents
+from cardfolio.llm.common import documents, session_settings
 from cardfolio.session import work_dir
 from cardfolio.sources.tables import SCHEMAS, table_path
 
@@ -51,15 +51,9 @@ def update_text_state(spark: SparkSession, source: str, state: str) -> None:
     def store(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state}/texts/batch={batch}")
 
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    try:
-        for key, value in STATE_SETTINGS.items():
-            spark.conf.set(key, value)
+    with session_settings(spark, STATE_SETTINGS):
         (texts.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
          .option("checkpointLocation", f"{state}/progress").start().awaitTermination())
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value) if value else spark.conf.unset(key)
 
 
 def read_text_state(spark: SparkSession, state: str) -> DataFrame:

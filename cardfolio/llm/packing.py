@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import documents, starts, text_blocks, texts_of, tokenizer_file
+from cardfolio.llm.common import documents, session_settings, starts, text_blocks, texts_of, tokenizer_file
 from cardfolio.llm.packed_ids import id_bits, pack, unpack
 from cardfolio.llm.pieces import piece_encoder
 from cardfolio.session import cut_lineage
 
-#: Texts are encoded in blocks of about this size.
+#: Texts are encoded in blocks of about this size, and reach the encoder few at a time, which bounds what a task holds.
 TEXT_BYTES = 4 << 20
+FEW_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 PIECES = "writer bigint, nth bigint, doc_id bigint, piece int, start bigint, length bigint, packed binary"
 
 
@@ -61,6 +62,13 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int, bit
     return tagged.mapInArrow(cut, PIECES)
 
 
+def stored_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int) -> tuple[DataFrame, int]:
+    """The pieces of all texts as a stored table, and the bits that each of their ids takes."""
+    bits = id_bits(tokenizer_json, end_id)
+    with session_settings(docs.sparkSession, FEW_ROWS):
+        return cut_lineage(cut_pieces(docs, tokenizer_json, size, end_id, bits)), bits
+
+
 def best_configuration(price: np.ndarray, lengths: np.ndarray, size: int) -> dict[int, int]:
     """Number of pieces of each length that fit ``size`` at the highest total price: a knapsack with repeats.
 
@@ -196,8 +204,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 2048, end_i
 
     A null or empty text is one piece with the end id alone; rows that share a ``doc_id`` are packed each by itself.
     """
-    pieces = cut_pieces(docs, tokenizer_json, size, end_id, id_bits(tokenizer_json, end_id))
-    return place_pieces(cut_lineage(pieces), size)
+    return place_pieces(stored_pieces(docs, tokenizer_json, size, end_id)[0], size)
 
 
 def packed_sequences(spark: SparkSession, folder: str, size: int = 2048, tokenizer: str = "word_bpe_49k.json",
@@ -205,6 +212,5 @@ def packed_sequences(spark: SparkSession, folder: str, size: int = 2048, tokeniz
     """Where each piece of each document lies, with a checksum of its ids."""
     with open(tokenizer_file(tokenizer, tokenizer_folder), encoding="utf-8") as file:
         tokenizer_json = file.read()
-    bits = id_bits(tokenizer_json, end_id)
-    stored = cut_lineage(cut_pieces(documents(spark, folder), tokenizer_json, size, end_id, bits))
+    stored, bits = stored_pieces(documents(spark, folder), tokenizer_json, size, end_id)
     return place_pieces(id_checksums(stored, bits), size)

@@ -32,6 +32,8 @@ LINE_END = f"([^{WHITE}])\n([^{WHITE}])"
 LETTERS = {False: "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$", True: "^[a-zß-öø-ÿ]+$"}
 KEPT_PIECES = 400_000
 LONGEST_KEPT = 48
+#: Pieces that the tokenizer takes at once; what it tells of each token takes far more memory than the ids.
+AT_ONCE = 5_000
 
 
 def split_pieces(texts: pa.Array, folds: bool = False, whole_if: str = "") -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -89,11 +91,12 @@ class PieceEncoder:
         if len(self.kept) + len(missing) > KEPT_PIECES:
             self.kept = {}
         plain = pc.match_substring_regex(distinct.take(missing), LETTERS[self.folds]).to_numpy(zero_copy_only=False)
-        for tokenizer, picked in ((self.merges_only, missing[plain]), (self.tokenizer, missing[~plain])):
-            for i, ids in zip(picked.tolist(), self._ids(tokenizer, [pieces[i] for i in picked.tolist()])):
-                found[i] = ids
-                if len(pieces[i]) <= LONGEST_KEPT:
-                    self.kept[pieces[i]] = ids
+        for tokenizer, picked in ((self.merges_only, missing[plain].tolist()), (self.tokenizer, missing[~plain].tolist())):
+            for some in (picked[i:i + AT_ONCE] for i in range(0, len(picked), AT_ONCE)):
+                for i, ids in zip(some, self._ids(tokenizer, [pieces[i] for i in some])):
+                    found[i] = ids
+                    if len(pieces[i]) <= LONGEST_KEPT:
+                        self.kept[pieces[i]] = ids
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids, lengths = gather_runs(np.frombuffer(b"".join(found), np.uint32), starts(sizes), codes)
         ends = starts(lengths)[starts(per_text)]
