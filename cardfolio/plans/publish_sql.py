@@ -62,7 +62,7 @@ SELECT c.id, """ + _object([
     ("name", "to_json(nullif(c.name, ''))"),
     ("number", "to_json(nullif(c.collector_number, ''))"),
     ("promoTypes", "CASE WHEN len(c.promo_types) > 0 THEN to_json(c.promo_types) END"),
-    ("setCode", "to_json(nullif(c.set_code, ''))"),
+    ("setCode", "to_json(nullif(upper(c.set_code), ''))"),
     ("watermark", "to_json(nullif(c.watermark, ''))"),
 ]) + """ AS record_json
 FROM cur c LEFT JOIN r ON r.code = upper(c.set_code)"""

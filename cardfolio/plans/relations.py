@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardfolio import rules
@@ -181,37 +181,36 @@ def duel_deck_sides(spark: SparkSession, base: str) -> DataFrame:
 
 
 def foil_nonfoil_links(spark: SparkSession, base: str, releases: Sequence[str] | None = None) -> DataFrame:
-    """Per (release, illustration): the first row in number order is the anchor; later rows with a
-    nonfoil finish name the anchor as their foil version, other later rows as their nonfoil
-    version, and the anchor names the last later row of each kind.
+    """Foil and nonfoil versions of each part of the default-language items, in the named releases or, by default, in all.
 
-    ``releases`` limits the rule to named releases; ``None`` applies it to every release.
+    Within a release and illustration, the first part in number order is the anchor.  Later parts with a nonfoil finish
+    name it as their foil version, others as their nonfoil version, and it names the last later part of each kind.
     """
-    t = Tables(spark, base)
-    cur = P.current(spark, base).withColumn("_s", F.upper("set_code"))
+    items = P.default_language_rows(spark, base).withColumn("release", F.upper("set_code"))
     if releases is not None:
-        cur = cur.filter(F.col("_s").isin(*[r.upper() for r in releases]))
-    p = I.assign_stable_ids(I.explode_parts(cur), t.legacy_uuids).filter(F.col("face_id") == 0)
-    p = with_number_key(p).filter(F.coalesce(F.col("face")["illustration_id"], F.col("illustration_id")).isNotNull())
-    p = p.withColumn("_ill", F.coalesce(F.col("face")["illustration_id"], F.col("illustration_id")))
-    order = [*NUMBER_KEY, "collector_number", "id"]
-    w = Window.partitionBy("_s", "_ill").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nonfoil = F.coalesce(F.array_contains(F.col("finishes"), "nonfoil"), F.lit(False))
-    p = p.withColumns({
-        "_rn": F.row_number().over(w),
-        "_anchor": F.first("uuid").over(whole),
-        "_nf": nonfoil,
-    })
-    later = F.col("_rn") > 1
-    p = p.withColumns({
-        "_last_nf": F.last(F.when((F.col("_rn") > 1) & F.col("_nf"), F.col("uuid")), ignorenulls=True).over(whole),
-        "_last_f": F.last(F.when((F.col("_rn") > 1) & ~F.col("_nf"), F.col("uuid")), ignorenulls=True).over(whole),
-    })
-    foil_version = F.when(later & F.col("_nf"), F.col("_anchor")).when(~later, F.col("_last_f"))
-    nonfoil_version = F.when(later & ~F.col("_nf"), F.col("_anchor")).when(~later, F.col("_last_nf"))
-    return p.select("uuid", F.col("_s").alias("set_code"), foil_version.alias("foil_version_id"),
-                    nonfoil_version.alias("nonfoil_version_id"))
+        items = items.filter(F.col("release").isin([code.upper() for code in releases]))
+    parts = with_number_key(I.assign_stable_ids(I.explode_parts(items), Tables(spark, base).legacy_uuids)).select(
+        "id", F.col("face_id").cast("bigint").alias("face_id"), "uuid", "release", *NUMBER_KEY, "collector_number",
+        F.coalesce(F.col("face")["illustration_id"], F.col("illustration_id")).alias("illustration"),
+        F.coalesce(F.array_contains("finishes", "nonfoil"), F.lit(False)).alias("nonfoil"))
+    group = Window.partitionBy("release", "illustration")
+    order = group.orderBy(*NUMBER_KEY, "collector_number", "id", "uuid")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    drawn = parts.filter("illustration is not null").withColumns(
+        {"later": F.row_number().over(order) > 1, "anchor": F.first("uuid").over(whole)})
+
+    def last(kind: Column) -> Column:
+        return F.last(F.when(F.col("later") & kind, F.col("uuid")), ignorenulls=True).over(whole)
+
+    drawn = drawn.withColumns({"last_nonfoil": last(F.col("nonfoil")), "last_foil": last(~F.col("nonfoil"))})
+    columns = ["id", "face_id", "uuid"]
+    linked = drawn.select(
+        *columns,
+        F.when(~F.col("later"), F.col("last_foil")).when(F.col("nonfoil"), F.col("anchor")).alias("foil_version_id"),
+        F.when(~F.col("later"), F.col("last_nonfoil")).when(~F.col("nonfoil"), F.col("anchor")).alias("nonfoil_version_id"))
+    none = F.lit(None).cast("string")
+    return linked.unionByName(parts.filter("illustration is null").select(
+        *columns, none.alias("foil_version_id"), none.alias("nonfoil_version_id")))
 
 
 def label_composites(df: DataFrame, triplets: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ reach AS (
     SELECT DISTINCT s, p, s, p FROM entries UNION SELECT r.s, r.p, n.rs, n.rp FROM r JOIN nested n ON n.s = r.rs AND n.p = r.rp)
   SELECT * FROM r)
 SELECT uuid, finish, list_sort(list_distinct(list(r.s || '/' || r.p))) AS products
-FROM reach r JOIN leaves l ON l.s = r.rs AND l.p = r.rp GROUP BY uuid, finish"""
+FROM reach r JOIN leaves l ON l.s = r.rs AND l.p = r.rp
+WHERE (r.s, r.p) IN (SELECT (upper(set_code), trim(product_name)) FROM sealed_products) GROUP BY uuid, finish"""
 
 REFERENCE_SQL = {
     "sealed_contents_by_type": SEALED_CONTENTS_BY_TYPE,

@@ -233,11 +233,14 @@ def test_variable_combinations_brute_force(spark):
             ("S", "P", "card", "S", "x", "1", None, 1, False, None, None)]
     sc = spark.createDataFrame(rows, SEALED_CONTENTS)
     got = sorted(tuple(r) for r in SL.expand_choices(sc).collect())
+    turned = spark.createDataFrame(rows[::-1], SEALED_CONTENTS)
+    assert got == sorted(tuple(r) for r in SL.expand_choices(turned).collect())  # row order doesn't matter
 
     want = []
     for product in ("P", "Q"):
         n = 0
-        for _, _, _, _, _, _, _, k, _, opts, declared in [r for r in rows if r[1] == product and r[2] == "variable"]:
+        for _, _, _, _, _, _, _, k, _, opts, declared in sorted(
+                (r for r in rows if r[1] == product and r[2] == "variable"), key=lambda r: (r[7] or 1, r[10] or 0)):
             combos = list(combinations_with_replacement(range(len(opts)), k or 1))
             chances = [math.prod(opts[i].chance for i in c) for c in combos]
             for ch in chances:
