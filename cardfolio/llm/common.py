@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -16,6 +16,8 @@ from cardfolio.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
 BLOCK_ROWS = 1 << 16
+#: For jobs on whole texts: few reach a task at once, which bounds what it holds on both sides.
+FEW_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -42,6 +44,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: What a Python worker keeps from one task to the next: one object, and what it was made for.
+_kept: dict = {}
+
+
+def kept_between_tasks(purpose: object, make: Callable[[], object]) -> object:
+    """The object that this worker made for ``purpose`` in an earlier task, or a new one; it takes the place of any other."""
+    if purpose not in _kept:
+        _kept.clear()
+        _kept[purpose] = make()
+    return _kept[purpose]
+
+
+def drop_kept() -> None:
+    """Free what earlier tasks of other operators kept, before work that needs much memory itself."""
+    _kept.clear()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Set session settings for the jobs that run inside, and put back what was there."""

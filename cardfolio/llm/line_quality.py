@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import documents, spans_of_runs, starts, text_blocks, texts_of
+from cardfolio.llm.common import documents, drop_kept, spans_of_runs, starts, text_blocks, texts_of
 from cardfolio.sources.tables import read_table
 
 #: The field is fitted on at most this many labelled documents, drawn by a hash of their ids, of at most so many lines.
@@ -192,6 +192,7 @@ def score_documents(docs: DataFrame, field: LineField, out: str = "score") -> Da
     names = [*docs.columns, out]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         for batch in text_blocks(batches, max_bytes=TEXT_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(field.quality(batch.column("text")))], names)
 

@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import documents, session_settings, starts, text_blocks, texts_of, tokenizer_file
+from cardfolio.llm.common import (FEW_ROWS, documents, session_settings, starts, text_blocks, texts_of,
+                                  tokenizer_file)
 from cardfolio.llm.packed_ids import id_bits, pack, unpack
 from cardfolio.llm.pieces import piece_encoder
 from cardfolio.session import cut_lineage
 
-#: Texts are encoded in blocks of about this size, and reach the encoder few at a time, which bounds what a task holds.
-TEXT_BYTES = 4 << 20
-FEW_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+#: Texts are encoded in blocks of about this size.
+TEXT_BYTES = 3 << 20
 PIECES = "writer bigint, nth bigint, doc_id bigint, piece int, start bigint, length bigint, packed binary"
 
 

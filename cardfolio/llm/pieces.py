@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cardfolio.llm.common import gather_runs, starts
+from cardfolio.llm.common import gather_runs, kept_between_tasks, starts
 
 #: Unicode white space, as the tokenizers' patterns take it.
 WHITE = "\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
@@ -112,7 +111,6 @@ class PieceEncoder:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    """One encoder for each tokenizer and Python worker, so that tasks share the pieces already encoded."""
-    return PieceEncoder(tokenizer_json)
+    """One encoder for each Python worker, so that tasks share the pieces already encoded."""
+    return kept_between_tasks(tokenizer_json, lambda: PieceEncoder(tokenizer_json))

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import documents, starts, text_blocks, texts_of
+from cardfolio.llm.common import FEW_ROWS, documents, drop_kept, session_settings, starts, text_blocks, texts_of
 from cardfolio.session import cut_lineage
 
 #: Shingles are told apart by 48 bits: two of the thousands in a pair of documents agree by chance once in 10^8 pairs.
@@ -83,6 +83,7 @@ def shared_shingles(docs: DataFrame, words_each: int, percent: int) -> DataFrame
     width = -(-(1 << HASH_BITS) // ranges)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         for batch in text_blocks(batches):
             keys = shingle_keys(batch.column("text"), words_each)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -201,7 +202,8 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     A shingle has ``words_each`` words.  Ids must be unique; rows with a null id or without words link to nothing.
     """
     docs = texts_of(docs).filter("doc_id is not null")
-    sets = cut_lineage(shared_shingles(docs, words_each, percent))
+    with session_settings(docs.sparkSession, FEW_ROWS):
+        sets = cut_lineage(shared_shingles(docs, words_each, percent))
     # Equal sets, of which all shingles are shared, are compared as one.
     same = F.when(F.size("shared") == F.col("n"), F.xxhash64("shared")).otherwise(F.col("doc_id"))
     keyed = sets.select("doc_id", "n", (F.size("shared") == F.col("n")).alias("all"), same.alias("key"))
