@@ -12,6 +12,7 @@ from cardfolio.functions import expressions as X
 from cardfolio.operators import items as I
 from cardfolio.operators import ordering as O
 from cardfolio.plans import items as P
+from cardfolio.session import cut_lineage
 from cardfolio.sources.tables import Tables
 
 
@@ -253,6 +254,38 @@ def meld_labels(spark: SparkSession, base: str) -> DataFrame:
     return labeled.filter("side is not null").select("id", "set_code", "name", "face_name", "side")
 
 
+def link_composites(cur: DataFrame) -> DataFrame:
+    """Links between the parts of composite items and the item they combine into, within a release and language.
+
+    A ``part`` gets one result, a ``result`` its parts, sorted.  Where a release holds several versions, items count whose
+    collector numbers differ by at most 1; without any such result, or with fewer than two such parts, all count.
+    """
+    number = F.regexp_extract("collector_number", "^[0-9]+", 0).try_cast("bigint")
+    results = F.filter("all_parts", lambda p: p["component"] == "meld_result")
+    rows = cut_lineage(cur.select("id", F.upper("set_code").alias("release"), "lang", F.trim("name").alias("name"),
+                                  number.alias("number"), F.transform(results, lambda p: F.trim(p["name"])).alias("into")))
+    parts = rows.select(F.col("id").alias("part"), "release", "lang", F.col("name").alias("own_name"),
+                        F.col("number").alias("part_number"), F.explode(F.array_distinct("into")).alias("name"))
+    pairs = parts.filter(~F.col("own_name").eqNullSafe(F.col("name"))).join(rows.drop("into"), ["release", "lang", "name"])
+    near = F.abs(F.col("part_number") - F.col("number")) <= 1
+
+    def link(role: str, of: str, other: str) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.col(of).alias("item"), F.col(other).alias("other"), near.alias("near"))
+
+    links = pairs.select(F.inline(F.array(link("part", "part", "id"), link("result", "id", "part"))))
+    sets = links.groupBy(F.col("item").alias("id"), "role").agg(
+        F.sort_array(F.collect_set(F.when(F.col("near"), F.col("other")))).alias("close"),
+        F.sort_array(F.collect_set("other")).alias("every"))
+    is_part = F.col("role") == "part"
+    best = F.when(F.size("close") >= F.when(is_part, 1).otherwise(2), F.col("close")).otherwise(F.col("every"))
+    return sets.select("id", "role", F.when(is_part, F.slice(best, 1, 1)).otherwise(best).alias("other_ids"))
+
+
+def composite_links(spark: SparkSession, base: str) -> DataFrame:
+    """The parts of composite items with the item they combine into, and back."""
+    return link_composites(P.current(spark, base))
+
+
 def signature_attribution(spark: SparkSession, base: str, signatures: DataFrame | None = None) -> DataFrame:
     """Who signed an item; a signed item gets the finish ``signed`` appended.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cardfolio.plans.sql_common import PARTS, STABLE, uuid5
+from cardfolio.plans.sql_common import CURRENT, PARTS, STABLE, uuid5
 
 _FACE_NAME_LAYOUTS = "('split','transform','modal_dfc','adventure','flip','aftermath','meld','reversible_card')"
 
@@ -71,7 +71,21 @@ SELECT e.id, tr.language, tr.printed_name AS name, """ + uuid5("tr.fid || 'a_' |
 FROM lab e JOIN tr ON upper(e.set_code) = tr.s AND e.collector_number = tr.collector_number
 WHERE e.lang = 'en'"""
 
+# Parts of composite items with their result, and back; neighbours by collector number first.
+COMPOSITE_LINKS = CURRENT + """,
+x AS (SELECT id, upper(set_code) AS s, lang, trim(name) AS name, all_parts,
+             try_cast(regexp_extract(collector_number, '^[0-9]+') AS BIGINT) AS n FROM cur),
+p AS (SELECT DISTINCT id, s, lang, n, name AS own, trim(e.name) AS into
+      FROM (SELECT *, unnest(all_parts) AS e FROM x) WHERE e.component = 'meld_result'),
+pairs AS (SELECT p.id AS part, r.id AS result, coalesce(abs(p.n - r.n) <= 1, false) AS near
+          FROM p JOIN x r ON p.s = r.s AND p.lang = r.lang AND p.into = r.name WHERE p.own IS DISTINCT FROM p.into)
+SELECT part AS id, 'part' AS role, [coalesce(min(result) FILTER (WHERE near), min(result))] AS other_ids FROM pairs GROUP BY part
+UNION ALL
+SELECT result, 'result', CASE WHEN count(DISTINCT part) FILTER (WHERE near) >= 2
+  THEN list_sort(list(DISTINCT part) FILTER (WHERE near)) ELSE list_sort(list(DISTINCT part)) END FROM pairs GROUP BY result"""
+
 REFERENCE_SQL = {
+    "composite_links": COMPOSITE_LINKS,
     "collector_order": COLLECTOR_ORDER,
     "variations": VARIATIONS,
     "alternative_flags": ALTERNATIVE_FLAGS,

@@ -33,6 +33,18 @@ m AS (
 SELECT set_code, pool, id, weight, sum(weight) OVER (PARTITION BY set_code, pool) AS total_weight
 FROM m WHERE pool IS NOT NULL"""
 
+# Pools that fill a draft pack: those of the rarities, and the basic lands.
+DRAFT_PACK_LAYOUTS = CURRENT + """,
+m AS (
+  SELECT upper(set_code) AS set_code, if(rarity = 'mythic', 'rare', rarity) AS pool, if(rarity = 'rare', 2, 1) AS weight
+  FROM cur WHERE booster AND rarity IN ('common', 'uncommon', 'rare', 'mythic')
+  UNION ALL
+  SELECT upper(set_code), 'basic_land', 1 FROM cur
+  WHERE booster AND list_has_all(string_split(split_part(type_line, ' — ', 1), ' '), ['Basic', 'Land']))
+SELECT set_code, pool, CASE pool WHEN 'uncommon' THEN 3 WHEN 'common' THEN 10 ELSE 1 END AS picks,
+       count(*) AS n_cards, sum(weight) AS total_weight
+FROM m GROUP BY ALL"""
+
 _BOOSTER_TYPE = ('"MAP(VARCHAR, STRUCT(boosters STRUCT(contents MAP(VARCHAR, BIGINT), weight BIGINT)[], '
                  'sheets MAP(VARCHAR, STRUCT(cards MAP(VARCHAR, BIGINT), foil BOOLEAN))))"')
 
@@ -59,4 +71,5 @@ REFERENCE_SQL = {
     "build_scope": BUILD_SCOPE,
     "booster_pools": BOOSTER_POOLS,
     "booster_sheet_cards": BOOSTER_SHEET_CARDS,
+    "draft_pack_layouts": DRAFT_PACK_LAYOUTS,
 }

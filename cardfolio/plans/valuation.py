@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardfolio.operators import items as I
 from cardfolio.plans import decks as D
+from cardfolio.plans import items as P
+from cardfolio.plans import prices as PR
 from cardfolio.plans import releases as R
 from cardfolio.sources.tables import Tables
 
@@ -101,3 +104,28 @@ def deck_price_history(spark: SparkSession, base: str) -> DataFrame:
     """Total price of every preconstructed deck on every archived day."""
     t = Tables(spark, base)
     return deck_values(t.deck_lists, t.price_archive)
+
+
+def cheapest(archive: DataFrame, items: DataFrame, as_of: str = "2026-12-31", currency: str = "USD", days: int = 90) -> DataFrame:
+    """Per canonical entity, the lowest current retail price of any of its printings, finishes and vendors.
+
+    A price is current if it is the last one of its printing, vendor and finish in the ``days`` up to ``as_of``.  Among
+    equal prices the later one counts, then the smaller id.  Prices are reduced to one per printing before the join.
+    """
+    offers = archive.filter(
+        (F.col("source") == "paper") & (F.col("price_type") == "retail") & (F.upper("currency") == currency.upper())
+        & (F.col("price") > 0) & F.col("price_date").between(PR.cutoff_date(as_of, days), as_of))
+    current = offers.groupBy("uuid", "provider", "finish").agg(F.max(F.struct("price_date", "price")).alias("last"))
+    age = F.datediff(F.lit(as_of), F.to_date("last.price_date"))
+    lowest = current.groupBy("uuid").agg(F.min(F.struct(
+        F.col("last.price"), age.alias("age"), "provider", "finish", F.col("last.price_date"))).alias("offer"))
+    printings = items.filter("oracle_id is not null").select(
+        "oracle_id", "id", F.upper("set_code").alias("set_code"), I.printing_uuid("id").alias("uuid"))
+    best = printings.join(lowest, "uuid").groupBy("oracle_id").agg(F.min(F.struct(
+        "offer.price", "offer.age", "id", "offer.provider", "offer.finish", "set_code", "offer.price_date")).alias("b"))
+    return best.select("oracle_id", "b.id", "b.set_code", "b.provider", "b.finish", "b.price_date", "b.price")
+
+
+def cheapest_printings(spark: SparkSession, base: str) -> DataFrame:
+    """The cheapest way to buy each canonical entity today."""
+    return cheapest(Tables(spark, base).price_archive, P.current(spark, base))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from cardfolio.plans.sql_common import CURRENT, printing_uuid
+
 _PRICES = """prices AS (
   SELECT uuid, finish, price_date, max(price) AS price FROM price_archive
   WHERE source = 'paper' AND price_type = 'retail' AND provider = 'northmarket' AND price IS NOT NULL GROUP BY ALL)"""
@@ -46,7 +48,19 @@ SELECT set_code, booster, coalesce(n, 0) AS n_cards, coalesce(price, 0) AS expec
   CASE WHEN n > 0 THEN priced / n END AS priced_share
 FROM (SELECT DISTINCT set_code, booster FROM boosters) LEFT JOIN sums USING (set_code, booster)"""
 
+# The lowest current price of each canonical entity.
+CHEAPEST_PRINTINGS = CURRENT + f""",
+offers AS (
+  SELECT * FROM price_archive
+  WHERE source = 'paper' AND price_type = 'retail' AND upper(currency) = 'USD' AND price > 0
+    AND price_date BETWEEN '2026-10-02' AND '2026-12-31'
+  QUALIFY row_number() OVER (PARTITION BY uuid, provider, finish ORDER BY price_date DESC, price DESC) = 1)
+SELECT oracle_id, id, upper(set_code) AS set_code, provider, finish, price_date, price
+FROM offers JOIN (SELECT *, {printing_uuid("id")} AS uuid FROM cur WHERE oracle_id IS NOT NULL) USING (uuid)
+QUALIFY row_number() OVER (PARTITION BY oracle_id ORDER BY price, price_date DESC, id, provider, finish) = 1"""
+
 REFERENCE_SQL = {
+    "cheapest_printings": CHEAPEST_PRINTINGS,
     "deck_price_history": DECK_PRICE_HISTORY,
     "pack_expected_value": PACK_EXPECTED_VALUE,
 }

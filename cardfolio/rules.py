@@ -94,6 +94,20 @@ BOOSTER_POOLS = (
     ("rare", (("rare", 2), ("mythic", 1))),
 )
 
+# Cards that a draft pack takes from each pool.
+DRAFT_PACK = {"rare": 1, "uncommon": 3, "common": 10, "basic_land": 1}
+
+# What every item must fulfil: path, reason, allowed values.
+ITEM_MODEL = (
+    *((path, "required") for path in ("name", "cmc", "finishes", "card_faces.name", "card_faces.mana_cost", "all_parts.id",
+                                      "all_parts.name")),
+    ("rarity", "allowed", ("common", "uncommon", "rare", "mythic", "special", "bonus")),
+    ("border_color", "allowed", ("black", "white", "borderless", "silver", "gold")),
+    ("finishes", "allowed", ("foil", "nonfoil", "etched", "glossy")),
+    ("all_parts.component", "allowed", ("token", "meld_part", "meld_result", "combo_piece")),
+    ("legalities.vintage", "allowed", ("legal", "not_legal", "restricted", "banned")),
+)
+
 # Lead-ins of prose lists in rules documents.
 PROSE_LIST_LEADS = ("supertypes", "card types", "artifact types")
 
