@@ -8,10 +8,10 @@ then compared in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import documents, session_settings
+from cardfolio.llm.common import documents, session_settings, unused_name
 from cardfolio.session import work_dir
 from cardfolio.sources.tables import SCHEMAS, table_path
 
@@ -90,6 +90,23 @@ def mark_copies(docs: DataFrame, texts: DataFrame, prefix: str = "") -> DataFram
     return rows.join(state, text_sha256).withColumn(kept, F.col("doc_id").eqNullSafe(F.col(keep_id)))
 
 
+def keep_one_of_each(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents that stay, from the state of distinct texts, with their own columns alone.
+
+    Of rows that repeat an id with the same text, the longest stays.  Rows meet the state by id and digest together, so the
+    copies of one text spread over tasks, and texts are shuffled once.
+    """
+    owner, text_digest, place = (unused_name(docs, name) for name in ("owner", "text_digest", "place"))
+
+    def known(doc_id: str) -> Column:
+        return F.coalesce(F.col(doc_id).cast("string"), F.lit(""))  # no id is empty, so null ids meet each other
+
+    rows = docs.withColumn(owner, known("doc_id")).withColumn(text_digest, digest(F.col("text")))
+    kept = rows.join(texts.select(known("keep_id").alias(owner), F.col("digest").alias(text_digest)), [owner, text_digest], "left_semi")
+    repeats = Window.partitionBy(owner, text_digest).orderBy(F.char_length("text").desc(), "text")
+    return kept.withColumn(place, F.row_number().over(repeats)).filter(F.col(place) == 1).select(docs.columns)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all with the same text, blanks aside: the longest, then the first."""
     state = work_dir(spark, "text-state")
