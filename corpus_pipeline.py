@@ -5,7 +5,7 @@ Each stage takes what the one before it kept.  All but the last return the colum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardfolio.llm import exact_dedup, line_quality, packing, personal_data, shingle_join
@@ -30,10 +30,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     docs.select("doc_id", "text").write.parquet(landed)
     exact_dedup.update_text_state(spark, landed, state)
     exact_dedup.compare_in_full(docs)
-    marked = exact_dedup.mark_copies(docs, exact_dedup.read_text_state(spark, state), "_copy_")
-    repeats = Window.partitionBy("doc_id", "_copy_text_sha256").orderBy(F.char_length("text").desc(), "text")
-    kept = marked.filter("_copy_kept").withColumn("_copy_place", F.row_number().over(repeats))
-    return kept.filter("_copy_place = 1").select(docs.columns)
+    return exact_dedup.keep_one_of_each(docs, exact_dedup.read_text_state(spark, state))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
