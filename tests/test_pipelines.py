@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,18 @@ def test_catalog_build_invariants(spark, small):
                 assert set(r.other_face_ids) == uuids - {r.uuid}
 
 
+def test_catalog_build_moves_whole_parts_three_times(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")            # as for tables too large to broadcast
+    try:
+        query = C.build_catalog(spark, small)._jdf.queryExecution()
+        plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(query, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moves = [node for node in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", node) and re.search(r"\bmana_cost#", node)]
+    assert len(moves) == 3                                                  # by item, by entity, by release and name
+
+
 def test_relational_export_counts(spark, small, tmp_path):
     counts = E.export_tables(spark, small, str(tmp_path / "export"), build_date="2026-12-31")
     got = {(r.table_name, r.format): r.n_rows for r in counts.collect()}
