@@ -162,8 +162,9 @@ def write_quotes(quotes: DataFrame, path: str) -> DataFrame:
 
     The landed feed is parsed once; each vendor mapping then reads only its
     provider's folder (partition pruning) instead of re-parsing the feed.
+    There are few providers, so every task writes a file for each where it is.
     """
-    quotes.hint("rebalance", "provider").write.mode("overwrite").partitionBy("provider").parquet(path)
+    quotes.write.mode("overwrite").partitionBy("provider").parquet(path)
     schema = "source_id string, finish string, price_kind string, quote_date date, price double, currency string, " \
              "received_at timestamp, quantity bigint, provider string"
     return quotes.sparkSession.read.schema(schema).parquet(path)
@@ -178,6 +179,15 @@ def todays_prices(spark: SparkSession, base: str, work: str | None = None) -> Da
     return map_all_vendors(quotes, items)
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Deal rows out in ranges of day and uuid.
+
+    A day fills few tasks and a large one spreads over several, and the rows of a key lie together: merging them and writing
+    them by day then moves no row again.
+    """
+    return rows.repartitionByRange("price_date", "uuid")
+
+
 def clean_archive(archive: DataFrame) -> DataFrame:
     """Archive rows with null prices dropped and repeated keys resolved to the greatest price."""
     a = archive.filter(F.col("price").isNotNull())
@@ -188,13 +198,12 @@ def clean_archive(archive: DataFrame) -> DataFrame:
 def upsert(archive: DataFrame, new: DataFrame) -> DataFrame:
     """Merge new rows into the archive: on the six-column key the new price and currency win.
 
-    One aggregate over the union (a priority column orders the candidates),
-    with map-side partial aggregation; a rerun with the same new rows is a
-    no-op.
+    One aggregate over the union, which lies by day (a priority column orders
+    the candidates); a rerun with the same new rows is a no-op.
     """
     a = archive.filter(F.col("price").isNotNull()).select(*HISTORY_COLUMNS, F.lit(0).alias("_prio"))
     n = new.select(*HISTORY_COLUMNS, F.lit(1).alias("_prio"))
-    u = a.unionByName(n)
+    u = by_day(a.unionByName(n))
     return u.groupBy(*KEY).agg(F.max_by(F.struct("price", "currency"), F.struct("_prio", "price", "currency")).alias("_v")) \
         .select(*KEY, "_v.price", "_v.currency")
 
@@ -210,13 +219,13 @@ def merge_days(spark: SparkSession, path: str, new: DataFrame) -> None:
     touched = F.col("price_date").isin([day for day in days if day is not None])
     if None in days:
         touched = touched | F.col("price_date").isNull()
-    write_history(cut_lineage(upsert(read_history(spark, path).filter(touched), new)), path)
+    write_days(cut_lineage(upsert(read_history(spark, path).filter(touched), new)), path)
 
 
 def archive_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Store the landed archive by date, merge today's mapped prices into it, and read it back."""
     path = work_dir(spark, "price-history")
-    write_history(clean_archive(Tables(spark, base).price_archive), f"{path}/history")
+    write_days(clean_archive(by_day(Tables(spark, base).price_archive)), f"{path}/history")
     merge_days(spark, f"{path}/history", todays_prices(spark, base, path))
     return read_history(spark, f"{path}/history").select(*HISTORY_COLUMNS)
 
@@ -233,7 +242,12 @@ def write_history(df: DataFrame, path: str, days: list[str] | None = None) -> No
         out = out.filter(F.col("price_date").isin(*days))
     # Rebalanced on the date: adaptive execution splits a large day over several tasks and packs small days
     # together, so each day gets a few well-sized files instead of one per upstream task.
-    (out.hint("rebalance", "price_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write_days(out.hint("rebalance", "price_date"), path)
+
+
+def write_days(rows: DataFrame, path: str) -> None:
+    """Write history rows that already lie by day, replacing the days that they have."""
+    (rows.select(*HISTORY_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("price_date").parquet(path))
 
 

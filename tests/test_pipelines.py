@@ -79,6 +79,21 @@ def test_price_build_window_and_documents(spark, small, tmp_path):
     assert flat.join(smallest, ["uuid", "source", "provider"]).filter(F.col("currency") != F.col("c")).count() == 0
 
 
+def test_merged_prices_lie_by_day(spark):
+    texts = ", ".join(f"'x' as {column}" for column in ("source", "provider", "price_type", "finish", "currency"))
+    rows = spark.sql("select string(id % 200) as uuid, string(date_add(date'2026-12-01', int(id div 200))) as price_date, "
+                     f"{texts}, 1.0D as price from range(4000)")            # 20 days
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = PR.upsert(rows.filter("price_date < '2026-12-15'"), rows.filter("price_date > '2026-12-10'"))
+        places = merged.groupBy("price_date", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(place["count"] for place in places) == 4000
+    tasks = len({place.task for place in places})
+    assert tasks > 1 and len(places) < 20 + tasks                           # tasks share a day only with their neighbours
+
+
 def test_part_translations_agree_with_item_translations(spark, data_dir):
     import os
 
