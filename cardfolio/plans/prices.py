@@ -372,7 +372,7 @@ def price_history_build(spark: SparkSession, base: str, as_of: str = "2026-12-31
     The window is read from the stored history, of which days before it are never opened.
     """
     root = work_dir(spark, "price-build")
-    write_history(clean_archive(Tables(spark, base).price_archive), f"{root}/history")
+    write_days(clean_archive(by_day(Tables(spark, base).price_archive)), f"{root}/history")
     merge_days(spark, f"{root}/history", todays_prices(spark, base, root))
     docs = nest_prices(read_history(spark, f"{root}/history", since=cutoff_date(as_of, days)))
     docs.write.mode("overwrite").parquet(f"{root}/documents")
