@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.plans.prices import cutoff_date, read_history, todays_prices, write_history
 from cardfolio.session import work_dir
-from cardfolio.sources.tables import Tables
+from cardfolio.sources.tables import SCHEMAS, Tables
 
 
 class DayStore:
@@ -66,7 +66,7 @@ def run_days(store: DayStore, prices: DataFrame, days: Sequence[str], keep_days:
     counts = read_history(spark, landed).groupBy("price_date").agg(F.count(F.lit(1)).alias("n")).collect()  # calendar days
     n_rows, told = {row.price_date: row.n for row in counts}, []
     for day in sorted(days):
-        rows = spark.read.schema(store.read().schema).parquet(f"{landed}/price_date={day}") if day in n_rows else None
+        rows = spark.read.schema(SCHEMAS["price_archive"]).parquet(f"{landed}/price_date={day}") if day in n_rows else None
         removed = run_day(store, day, rows, keep_days)
         told.append((day, n_rows.get(day, 0), len(store.days()), removed))
     return spark.createDataFrame(told, "run_date string, n_rows bigint, n_days bigint, removed_days array<string>")

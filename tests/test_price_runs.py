@@ -36,6 +36,13 @@ def test_runs_store_their_day_and_remove_expired_ones(spark):
     assert left == sorted((r.price_date, r.uuid, r.price) for r in store.read().collect())
 
 
+def test_runs_never_open_the_whole_history(spark, monkeypatch):
+    store = price_runs.DayStore(spark, spark.createDataFrame([price("2026-03-01", 3.0)], PRICE))
+    monkeypatch.delattr(price_runs.DayStore, "read")
+    told = price_runs.run_days(store, spark.createDataFrame([price("2026-04-01", 4.0)], PRICE), ["2026-04-01"])
+    assert [tuple(r) for r in told.collect()] == [("2026-04-01", 1, 2, [])]
+
+
 @pytest.fixture
 def owners(spark):
     items = spark.createDataFrame([("i1", 1), ("i2", 1), ("i3", 3), ("i4", 5), ("i5", 7)], "id string, market_product_id bigint")
