@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import (FEW_ROWS, documents, session_settings, starts, text_blocks, texts_of,
-                                  tokenizer_file)
+from cardfolio.llm.common import FEW_ROWS, documents, starts, text_blocks, texts_of, tokenizer_file
 from cardfolio.llm.packed_ids import id_bits, pack, unpack
 from cardfolio.llm.pieces import piece_encoder
-from cardfolio.session import cut_lineage
+from cardfolio.session import cut_lineage, session_settings
 
 #: Texts are encoded in blocks of about this size.
 TEXT_BYTES = 3 << 20

@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import FEW_ROWS, documents, drop_kept, session_settings, starts, text_blocks, texts_of
-from cardfolio.session import cut_lineage
+from cardfolio.llm.common import FEW_ROWS, documents, drop_kept, starts, text_blocks, texts_of
+from cardfolio.session import cut_lineage, session_settings
 
 #: Shingles are told apart by 48 bits: two of the thousands in a pair of documents agree by chance once in 10^8 pairs.
 HASH_BITS = 48

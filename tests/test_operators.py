@@ -388,6 +388,23 @@ def test_cut_lineage_writes_under_the_shared_checkpoint_folder(spark):
     assert empty.count() == 0 and empty.schema == df.schema
 
 
+def test_a_stored_stage_leaves_no_shuffle_files(spark):
+    import time
+
+    from cardfolio.session import cut_lineage
+
+    def shuffles():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {blocks.apply(i).name().split("_")[1] for i in range(blocks.size()) if blocks.apply(i).name().startswith("shuffle_")}
+
+    before = shuffles()
+    cut = cut_lineage(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    until = time.time() + 10                                               # files are removed in the background
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before and cut.count() == 7
+
+
 def test_scale_conf():
     from cardfolio.session import scale_conf
 
