@@ -54,6 +54,8 @@ def test_relational_export_counts(spark, small, tmp_path):
         n = got[(t, "parquet")]
         assert got.get((t, "sql"), 0) == n
         assert got.get((t, "csv"), 0) in (n, 0)
+    text = [file for kind in ("csv/cards", "sql/cards/data") for file in (tmp_path / "export" / kind).glob("part-*")]
+    assert text and all(file.suffix == ".gz" for file in text)
 
 
 def test_price_build_window_and_documents(spark, small, tmp_path):
