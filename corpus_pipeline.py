@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardfolio.llm import exact_dedup, line_quality, packing, personal_data, shingle_join
 from cardfolio.llm.common import tokenizer_file, unused_name
-from cardfolio.session import cut_lineage, work_dir
+from cardfolio.session import cut_lineage, scratch_dir, work_dir
 from cardfolio.sources.tables import read_table
 
 
@@ -26,9 +26,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Of rows that repeat an id with the same text, one stays, again the longest.
     """
-    landed, state = work_dir(spark, "landed-texts"), work_dir(spark, "text-state")
-    docs.select("doc_id", "text").write.parquet(landed)
-    exact_dedup.update_text_state(spark, landed, state)
+    state = work_dir(spark, "text-state")
+    with scratch_dir(spark, "landed-texts") as landed:
+        docs.select("doc_id", "text").write.parquet(landed)
+        exact_dedup.update_text_state(spark, landed, state)
     exact_dedup.compare_in_full(docs)
     return exact_dedup.keep_one_of_each(docs, exact_dedup.read_text_state(spark, state))
 

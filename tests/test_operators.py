@@ -388,6 +388,18 @@ def test_cut_lineage_writes_under_the_shared_checkpoint_folder(spark):
     assert empty.count() == 0 and empty.schema == df.schema
 
 
+def test_one_copy_stays_and_no_second_copy_of_the_texts(spark, small):
+    import glob
+
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, "c")], "doc_id long, text string")
+    folders = f"{spark.conf.get('spark.checkpoint.dir')}/landed-texts-*"
+    before = glob.glob(folders)
+    assert {r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, small).collect()} == {1, 3}
+    assert glob.glob(folders) == before
+
+
 def test_a_stored_stage_leaves_no_shuffle_files(spark):
     import time
 
