@@ -2,15 +2,18 @@
 
 Two documents link when the shingles they share are at least a given percentage of all that they have.  Only shingles
 that stand in two documents or more can be shared, and each document keeps these, ordered by the number of documents
-that hold them, rarest first.  Documents that link must then meet early in that order:
+that hold them, rarest first.  Documents that link must then meet early in that order, so each lists the shingles at its
+beginning.
 
-* Small sets (light) meet in a pair of shingles: each lists all pairs from the beginning of its order.
-* Large sets (heavy) would have too many pairs and meet in a single shingle, whose list of documents is scanned.
+Documents that list the same shingle are first compared with one of their number, the one with the fewest rare shingles.
+What links is one group, and only members of different groups are compared further, so that a large group of near copies
+takes work in proportion to its size.  For that, only shingles listed by several groups still matter:
+
+* Large sets (heavy) meet in a single shingle, whose list of documents is scanned.
+* Small sets (light) can meet in a pair of shingles instead, of which each lists all that begin with such a shingle.
 
 The size that divides them is the one with the least work, summed over the corpus: pairs listed by the light sets and
-lists scanned by the heavy ones.  Documents that meet are first compared with one of their number, the one with the
-fewest rare shingles.  What links is one group, and only members of different groups are compared further, so that a
-large group of near copies takes work in proportion to its size.
+lists scanned by the heavy ones.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from cardfolio.session import cut_lineage, session_settings
 
 #: Shingles are told apart by 48 bits: two of the thousands in a pair of documents agree by chance once in 10^8 pairs.
 HASH_BITS = 48
+#: Listing a pair of shingles, which is stored and shuffled, takes about the time of passing so many documents of a list.
+PAIR_COST = 100
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -124,40 +129,54 @@ def shared_shingles(docs: DataFrame, words_each: int, percent: int) -> DataFrame
     return listed.filter(F.size("shared") * 100 >= F.col("n") * percent)
 
 
-def signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """``sig``, ``doc_id``, ``n``, ``rare`` and ``at``: sets that link have a signature in common.
+def least_common(percent: int) -> Column:
+    """A set of ``n`` shingles must share this many with any that it links to."""
+    return F.ceil(F.col("n") * percent / 100).cast("int")
+
 
-    ``at`` is the signature's place in the order of all shingles of the set, of which the ``rare`` first ones stand in
-    no other document.
+def listed_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``sig``, ``doc_id``, ``n``, ``rare`` and ``at``: sets that link list a shingle in common.
+
+    ``at`` is the shingle's place in the order of all shingles of the set, of which the ``rare`` first ones stand in no
+    other document.
     """
     sets = sets.withColumn("rare", F.col("n") - F.size("shared"))
-    # A set must share this many shingles with any that it links to, so one of the first others is shared.
-    needed = F.ceil(F.col("n") * percent / 100).cast("int")
-    singles = F.col("n") - needed + 1 - F.col("rare")
-    pairs_from = F.least(singles + 1, F.size("shared"))
-    stats = sets.groupBy("n").agg(
-        F.sum(pairs_from * (pairs_from - 1) / 2).alias("pairs"),
-        F.sum(F.aggregate(F.slice("shared", 1, F.greatest(singles, F.lit(0))), F.lit(0).cast("bigint"),
-                          lambda total, s: total + F.shiftright(s, HASH_BITS))).alias("lists"))
-    by_size = sorted((r.n, float(r.pairs or 0), float(r.lists or 0)) for r in stats.collect())  # one row per set size
+    first = F.slice("shared", 1, F.greatest(F.col("n") - least_common(percent) + 1 - F.col("rare"), F.lit(0)))
+    listed = sets.select("doc_id", "n", "rare", F.posexplode(first).alias("i", "sig"))
+    return listed.select("sig", "doc_id", "n", "rare", (F.col("rare") + F.col("i")).alias("at"))
+
+
+def lists_of_several_groups(signed: DataFrame) -> DataFrame:
+    """Rows whose ``sig`` stands in more than one group ``g``, with ``m``, the number of rows that have it."""
+    lists = signed.groupBy("sig").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.count(F.lit(1)).alias("m"))
+    return cut_lineage(signed.join(lists.filter("low < high").select("sig", "m"), "sig"))
+
+
+def signatures(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Listed shingles of several groups, with pairs of shingles in their place where light sets meet."""
+    needed = least_common(percent)
+    pairs_each = F.least(F.col("n") - needed + 2, F.col("n")) - F.col("at") - 1
+    stats = listed.groupBy("n").agg(F.sum(pairs_each).alias("pairs"), F.sum("m").alias("lists"))
+    by_size = sorted((r.n, float(r.pairs * PAIR_COST), float(r.lists)) for r in stats.collect())  # one row per set size
     costs = {0: sum(lists for _, _, lists in by_size)}
     for n, pairs, lists in by_size:
         costs[n] = costs[max(costs)] + pairs - lists
     light = min(costs, key=lambda n: (costs[n], n))
+    if not light:
+        return listed
 
-    one = F.transform(F.slice("shared", 1, F.greatest(singles, F.lit(0))), lambda s, i: F.struct(
-        F.xxhash64(s).alias("sig"), (F.col("rare") + i).alias("at")))
-    begin = F.slice("shared", 1, F.greatest(pairs_from, F.lit(0)))
-    two = F.flatten(F.transform(begin, lambda a, i: F.transform(
-        F.slice(begin, i + 2, F.size("shared")),
-        lambda b: F.struct(F.xxhash64(a, b).alias("sig"), (F.col("rare") + i).alias("at")))))
     # A set of one shingle has no pairs; sets that may link to a heavy one, or by one shingle, list single shingles too.
     is_light = (F.col("n") <= light) & (F.col("n") > 1)
-    lists_singles = ~is_light | (F.col("n") * 100 >= light * percent) | (needed < 2)
-    none = F.array().cast("array<struct<sig:bigint,at:int>>")
-    listed = F.concat(F.when(is_light, two).otherwise(none), F.when(lists_singles, one).otherwise(none))
-    exploded = sets.select("doc_id", "n", "rare", F.explode(listed).alias("s"))
-    return exploded.select("s.sig", "doc_id", "n", "rare", "s.at")
+    singles = listed.filter(~is_light | (F.col("n") * 100 >= light * percent) | (needed < 2))
+    places = listed.filter(is_light).groupBy("doc_id", "g").agg(F.collect_list(F.col("at")).alias("places"))
+    rare = F.col("n") - F.size("shared")
+    begin = F.slice("shared", F.lit(1), F.col("n") - needed + 2 - rare)
+    two = F.flatten(F.transform("places", lambda at: F.transform(
+        F.slice(begin, at - rare + 2, F.size("shared")),
+        lambda b: F.struct(F.xxhash64(F.get("shared", at - rare), b).alias("sig"), at.alias("at")))))
+    paired = sets.join(places, "doc_id").select("doc_id", "n", "g", F.explode(two).alias("s"))
+    paired = lists_of_several_groups(paired.select("s.sig", "doc_id", "n", "s.at", "g"))
+    return singles.unionByName(paired)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -210,23 +229,22 @@ def similar_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> D
     heads = keyed.groupBy("n", "all", "key").agg(F.min("doc_id").alias("head"))
     copies = cut_lineage(keyed.join(heads, ["n", "all", "key"]).select("doc_id", "head"))
     sets = cut_lineage(sets.join(copies.filter("doc_id = head").select("doc_id"), "doc_id"))
-    signed = cut_lineage(signatures(sets, percent))
+    listed = cut_lineage(listed_shingles(sets, percent))
     # First the members of each list with its least unusual document.
-    center = signed.groupBy("sig").agg(F.min(F.struct("rare", "doc_id")).alias("c"), F.count(F.lit(1)).alias("m"))
-    star = (signed.join(center.filter("m > 1"), "sig").select(F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
+    center = listed.groupBy("sig").agg(F.min(F.struct("rare", "doc_id")).alias("c"), F.count(F.lit(1)).alias("m"))
+    star = (listed.join(center.filter("m > 1"), "sig").select(F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
             .filter("a <> b").distinct())
     links = cut_lineage(linked(star, sets, percent))
-    known = groups_of(links)
-    signed = signed.join(known, "doc_id", "left").withColumn("g", F.coalesce("component_id", "doc_id"))
-    mixed = signed.groupBy("sig").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low < high")
-    signed = cut_lineage(signed.drop("component_id").join(mixed.select("sig"), "sig"))
+    grouped = listed.join(groups_of(links), "doc_id", "left").select(
+        "sig", "doc_id", "n", "at", F.coalesce("component_id", "doc_id").alias("g"))
+    signed = signatures(lists_of_several_groups(grouped), sets, percent)
     x, y = signed.alias("x"), signed.alias("y")
     # The shingles from the first common one on must suffice for a link.
     enough = F.least(F.expr("x.n - x.at"), F.expr("y.n - y.at")) * (100 + percent) >= F.expr("x.n + y.n") * percent
     rest = (x.join(y, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                    & (F.col("x.g") != F.col("y.g")) & enough)
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    links = links.union(linked(rest.join(star.union(star.select("b", "a")), ["a", "b"], "left_anti"), sets, percent))
+    links = links.union(linked(rest, sets, percent))
     return groups_of(links.union(copies.filter("doc_id <> head").toDF("a", "b")))
 
 

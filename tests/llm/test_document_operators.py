@@ -204,7 +204,9 @@ def test_packing_places_every_piece_once_and_wastes_little(spark, odd_folder):
     assert max(ends.values()) <= 2048
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("pair_cost", [shingle_join.PAIR_COST, 0])     # 0: all sets meet in pairs of shingles
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, pair_cost):
+    monkeypatch.setattr(shingle_join, "PAIR_COST", pair_cost)
     draw, texts = random.Random(3), ["", "a", "A", "a b c", "a b c d", "a b c d e", None]
     for size in (8, 20, 60, 150):
         base = [f"w{draw.randrange(50)}" for _ in range(size)]
@@ -233,6 +235,23 @@ def test_sets_link_by_one_shingle_whatever_else_the_corpus_holds(spark):
     assert {i: found[i].component_id for i in found} == {0: 0, 1: 0} | {i: 2 for i in range(2, 42)}
 
 
+def test_near_copies_list_few_shingles_each(spark, monkeypatch):
+    """Made-up texts: 60 near copies with 300 words, whose pairs of early shingles would be over 1,000 for each."""
+    listed, keep = [], shingle_join.cut_lineage
+
+    def note(df):
+        stored = keep(df)
+        listed.append(stored.count() if "sig" in df.columns else 0)
+        return stored
+
+    monkeypatch.setattr(shingle_join, "cut_lineage", note)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*words[:5 * (i % 30)], "x", *words[5 * (i % 30) + 1:], f"y{i}"]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.component_id for r in shingle_join.similar_groups(docs).collect()} == {0}
+    assert 0 < max(listed) <= 60 * 0.2 * 300 + 60
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     scored = line_quality.document_quality(spark, f"{data_dir}/sf0.01")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").select("doc_id", "quality")
