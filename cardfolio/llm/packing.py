@@ -18,17 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardfolio.llm.common import FEW_ROWS, documents, starts, text_blocks, texts_of, tokenizer_file
+from cardfolio.llm.common import FEW_ROWS, documents, drop_kept, starts, text_blocks, texts_of, tokenizer_file
 from cardfolio.llm.packed_ids import id_bits, pack, unpack
 from cardfolio.llm.pieces import piece_encoder
 from cardfolio.session import cut_lineage, session_settings
 
-#: Texts are encoded in blocks of about this size.
+#: Texts are encoded in blocks of about this size, which bounds what a worker holds besides its encoder.
 TEXT_BYTES = 3 << 20
+#: The same, and the pieces that an encoder keeps, where other stages of a job have filled the executors' memory: a third
+#: less memory for a quarter more time.
+LEAN_TEXT_BYTES, LEAN_PIECES = 1 << 20, 200_000
 PIECES = "writer bigint, nth bigint, doc_id bigint, piece int, start bigint, length bigint, packed binary"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int, bits: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int, bits: int,
+               lean: bool = False) -> DataFrame:
     """Encode whole texts, end each with ``end_id`` and cut those longer than ``size`` into pieces.
 
     ``writer`` numbers the task and ``nth`` the piece among its task's pieces of equal length.
@@ -36,8 +40,8 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int, bit
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # one vocabulary file
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, writer = piece_encoder(shipped.value), np.zeros(size + 1, np.int64), None
-        for batch in text_blocks(batches, max_bytes=TEXT_BYTES):
+        encoder, seen, writer = piece_encoder(shipped.value, LEAN_PIECES if lean else None), np.zeros(size + 1, np.int64), None
+        for batch in text_blocks(batches, max_bytes=LEAN_TEXT_BYTES if lean else TEXT_BYTES):
             writer = writer if writer is not None else batch.column("writer")[0].as_py()
             ids, lengths = encoder.encode(batch.column("text"))
             n_pieces = lengths // size + 1
@@ -61,11 +65,12 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int, bit
     return tagged.mapInArrow(cut, PIECES)
 
 
-def stored_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int) -> tuple[DataFrame, int]:
+def stored_pieces(docs: DataFrame, tokenizer_json: str, size: int, end_id: int,
+                  lean: bool = False) -> tuple[DataFrame, int]:
     """The pieces of all texts as a stored table, and the bits that each of their ids takes."""
     bits = id_bits(tokenizer_json, end_id)
     with session_settings(docs.sparkSession, FEW_ROWS):
-        return cut_lineage(cut_pieces(docs, tokenizer_json, size, end_id, bits)), bits
+        return cut_lineage(cut_pieces(docs, tokenizer_json, size, end_id, bits, lean)), bits
 
 
 def best_configuration(price: np.ndarray, lengths: np.ndarray, size: int) -> dict[int, int]:
@@ -170,6 +175,7 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     ranked = pieces.join(offsets, ["writer", "length"]).withColumn("rank", F.col("nth") + F.col("ahead"))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drop_kept()
         for frame in frames:
             rank, length = frame["rank"].to_numpy(), frame["length"].to_numpy()
             sequence, offset = np.zeros(len(frame), np.int64), np.zeros(len(frame), np.int64)
@@ -203,7 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = 2048, end_i
 
     A null or empty text is one piece with the end id alone; rows that share a ``doc_id`` are packed each by itself.
     """
-    return place_pieces(stored_pieces(docs, tokenizer_json, size, end_id)[0], size)
+    return place_pieces(stored_pieces(docs, tokenizer_json, size, end_id, lean=True)[0], size)
 
 
 def packed_sequences(spark: SparkSession, folder: str, size: int = 2048, tokenizer: str = "word_bpe_49k.json",

@@ -67,7 +67,8 @@ def cut_pieces(texts: pa.Array, cut: pa.Array, whole: pa.Array) -> tuple[pa.Arra
 class PieceEncoder:
     """Token ids of whole texts, as the tokenizer gives them without added special tokens."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, most_kept: int | None = None):
+        self.most_kept = most_kept or KEPT_PIECES
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -87,8 +88,8 @@ class PieceEncoder:
         pieces = distinct.to_pylist()
         found = list(map(self.kept.get, pieces))
         missing = np.array([i for i, x in enumerate(found) if x is None], np.int64)
-        if len(self.kept) + len(missing) > KEPT_PIECES:
-            self.kept = {}
+        if len(self.kept) + len(missing) > self.most_kept:  # those in use stay
+            self.kept = {piece: ids for piece, ids in zip(pieces, found) if ids is not None}
         plain = pc.match_substring_regex(distinct.take(missing), LETTERS[self.folds]).to_numpy(zero_copy_only=False)
         for tokenizer, picked in ((self.merges_only, missing[plain].tolist()), (self.tokenizer, missing[~plain].tolist())):
             for some in (picked[i:i + AT_ONCE] for i in range(0, len(picked), AT_ONCE)):
@@ -111,6 +112,6 @@ class PieceEncoder:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+def piece_encoder(tokenizer_json: str, most_kept: int | None = None) -> PieceEncoder:
     """One encoder for each Python worker, so that tasks share the pieces already encoded."""
-    return kept_between_tasks(tokenizer_json, lambda: PieceEncoder(tokenizer_json))
+    return kept_between_tasks((tokenizer_json, most_kept), lambda: PieceEncoder(tokenizer_json, most_kept))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import random
 import re
 import zlib
@@ -33,6 +34,29 @@ def test_ids_of_random_texts_equal_the_tokenizer(name):
     assert [f.tolist() for f in found] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_encoder_keeps_pieces_in_use_when_it_makes_room(monkeypatch):
+    monkeypatch.setattr(pieces, "KEPT_PIECES", 5)
+    told = open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read()
+    encoder, tokenizer = pieces.PieceEncoder(told), Tokenizer.from_str(told)
+    for text in ["one two three four", "one two five six", "one seven"]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert {x.strip() for x in encoder.kept} >= {"one", "seven"}
+    encoder.encode(pa.array(["one eight nine ten eleven"]))
+    assert {x.strip() for x in encoder.kept} == {"one", "eight", "nine", "ten", "eleven"}
+
+
+def test_freed_memory_goes_back_after_the_last_block():
+    def held() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    arrays = [np.ones(8000) for _ in range(3000)]
+    full, arrays = held(), arrays[-1:]  # the last one keeps the C library from giving back what lies below it
+    assert len(list(text_blocks(iter([pa.RecordBatch.from_pydict({"text": ["a"]})])))) == len(arrays)
+    assert held() < full - (100 << 20)
+
+
 def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark, tmp_path):
     texts = ["İ> a.", "word " * 3000, None, "é-é"]
     rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
